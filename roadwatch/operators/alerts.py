@@ -23,8 +23,11 @@ from roadwatch.schema import (
 
 K = list(VEHICLE_KEY)
 
-# Zone reports of one vehicle are folded in this order; nulls sort last.
-ZONE_ORDER = [F.col("pos").asc_nulls_last(), F.col("spd").asc_nulls_last(), F.col("seg").asc_nulls_last()]
+
+
+def zone_order():
+    """Order of a vehicle's zone reports within one second: pos, spd, seg; nulls last."""
+    return [F.col("pos").asc_nulls_last(), F.col("spd").asc_nulls_last(), F.col("seg").asc_nulls_last()]
 
 
 def speed_fines(reports: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
@@ -53,7 +56,7 @@ def zone_running_stats(reports: DataFrame, zone: tuple[int, int] = ZONE) -> Data
     """
     lo, hi = zone
     z = zone_reports(reports, zone)
-    inside = Window.partitionBy(*K, "time_s").orderBy(*ZONE_ORDER).rowsBetween(
+    inside = Window.partitionBy(*K, "time_s").orderBy(*zone_order()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     tick = Window.partitionBy(*K, "time_s")
     z = z.select(*K, "time_s",

@@ -282,3 +282,16 @@ FROM g GROUP BY vid, xway, dir, pos, gid
 def accident_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overlapping accident rows collapsed into one incident per vehicle and position."""
     return ep.accident_incidents(alert_ops.accidents(read_reports(spark, tables_dir)))
+
+
+def approx_distinct_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct vehicles per expressway and hour from HyperLogLog sketches."""
+    from roadwatch.operators import sketches
+    reports = read_reports(spark, tables_dir).withColumn("hour", F.expr("time_s div 3600").cast("int"))
+    return sketches.approx_distinct(reports, "vid", by=("xway", "hour"), out="est_vehicles")
+
+
+def approx_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile speed per segment in one pass."""
+    from roadwatch.operators import sketches
+    return sketches.approx_quantiles(read_reports(spark, tables_dir), "spd", by=["xway", "dir", "seg"])
