@@ -14,7 +14,7 @@ from roadwatch.plans import alerts as alert_plans
 from roadwatch.plans import quality as quality_plans
 from roadwatch.schema import REPORT_SCHEMA
 from roadwatch.session import work_dir
-from roadwatch.sources.replay import land_replay, read_replay
+from roadwatch.sources.replay import group_slices, land_replay, read_replay, time_slices
 from roadwatch.sources.tables import read_reports
 from roadwatch.streaming import alerts as ops
 from roadwatch.streaming.runner import run_available
@@ -26,7 +26,7 @@ MARKER_TIME_S = 2_000_000_000 - ops.EVENT_TIME_SHIFT_S
 def replay_reports(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 120) -> DataFrame:
     """Land the position reports in receive order below ``folder`` and stream them."""
     reports = read_reports(spark, tables_dir).select(*REPORT_SCHEMA.fieldNames())
-    land_replay(reports, folder, "recv_ts", slice_seconds, marker={"time_s": MARKER_TIME_S})
+    land_replay(reports, folder, time_slices(reports, "recv_ts", slice_seconds), marker={"time_s": MARKER_TIME_S})
     return read_replay(spark, folder, REPORT_SCHEMA)
 
 
@@ -124,3 +124,143 @@ SELECT min(time_s) AS time1, max(time_s) AS time2, vid, xway, dir, CAST(sum(spd)
 FROM g GROUP BY vid, xway, dir, sid
 HAVING count(DISTINCT seg) = 5 AND min(time_s) < max(time_s) AND sum(spd) // count(*) >= 60
 """
+
+STREAM_ZONE_RUNNING_STATS_SQL = """
+WITH z AS (
+  SELECT vid, xway, dir, time_s, pos, spd, seg, recv_ts
+  FROM position_reports
+  WHERE spd IS NOT NULL AND seg BETWEEN 52 AND 56
+), r AS (
+  SELECT vid, xway, dir, time_s,
+         row_number() OVER w AS n, min(time_s) OVER w AS time1, max(time_s) OVER w AS time2,
+         sum(spd) OVER w AS spd_sum, bit_or(1 << (seg - 52)) OVER w AS bits
+  FROM z
+  WINDOW w AS (PARTITION BY vid, xway, dir ORDER BY recv_ts, time_s, pos NULLS LAST, spd, seg
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT vid, xway, dir, time_s, CAST(n AS BIGINT) AS n, time1, time2, CAST(spd_sum AS BIGINT) AS spd_sum,
+       concat_ws(',',
+         CASE WHEN bits & 1 <> 0 THEN '52' END, CASE WHEN bits & 2 <> 0 THEN '53' END,
+         CASE WHEN bits & 4 <> 0 THEN '54' END, CASE WHEN bits & 8 <> 0 THEN '55' END,
+         CASE WHEN bits & 16 <> 0 THEN '56' END) AS segs
+FROM r
+"""
+
+
+def stream_zone_running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live running zone totals, one update per zone report in arrival order."""
+    from roadwatch.streaming.state import stream_zone_running_stats as op
+    return _run(spark, tables_dir, "stream_zone_running_stats", op)
+
+
+STREAM_AVG_SPEED_FINES_SQL = "WITH" + _CLOCK_CTE + """, z AS (
+  SELECT * FROM r WHERE spd IS NOT NULL AND seg BETWEEN 52 AND 56
+), u AS (
+  SELECT vid, xway, dir, time_s, clock,
+         row_number() OVER w AS n, min(time_s) OVER w AS time1, max(time_s) OVER w AS time2,
+         sum(spd) OVER w AS spd_sum, bit_or(1 << (seg - 52)) OVER w AS bits
+  FROM z
+  WINDOW w AS (PARTITION BY vid, xway, dir ORDER BY recv_ts, time_s, pos NULLS LAST, spd, seg
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), q AS (
+  SELECT *, spd_sum // n AS avg_spd FROM u
+  WHERE (clock IS NULL OR clock < time_s + 31) AND bits = 31 AND spd_sum // n >= 60
+), s AS (
+  SELECT *, CASE WHEN lag(time_s) OVER o IS NULL OR time_s - lag(time_s) OVER o > 31
+                 THEN 1 ELSE 0 END AS st
+  FROM q WINDOW o AS (PARTITION BY vid, xway, dir ORDER BY time_s, n)
+), g AS (
+  SELECT *, sum(st) OVER (PARTITION BY vid, xway, dir ORDER BY time_s, n
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM s
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY vid, xway, dir, sid ORDER BY time2 DESC, n DESC) AS rk FROM g
+)
+SELECT time1, time2, vid, xway, dir, CAST(avg_spd AS INTEGER) AS avg_spd FROM k WHERE rk = 1
+"""
+
+
+def stream_avg_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average-speed fines from the report stream, with per-vehicle totals kept in state."""
+    from roadwatch.streaming.state import stream_avg_speed_fines as op
+    return _run(spark, tables_dir, "stream_avg_speed_fines", op)
+
+
+def stream_alert_job_run(spark: SparkSession, stream_input: str, output_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Run the three alert streams over a landed replay; each has its own checkpoint and CSV output.
+
+    Every stream takes its event-time clock from all reports.  Returns the
+    outputs as (alert, line) rows.
+    """
+    from roadwatch.plans.jobs import output_path, read_alert_outputs
+    from roadwatch.schema import ACCIDENTS_NAME, AVG_SPEED_FINES_NAME, SPEED_FINES_NAME
+    from roadwatch.streaming.state import stream_avg_speed_fines as avg_op
+    for name, op in ((SPEED_FINES_NAME, ops.stream_speed_fines), (AVG_SPEED_FINES_NAME, avg_op),
+                     (ACCIDENTS_NAME, ops.stream_accidents)):
+        stream = op(read_replay(spark, stream_input, REPORT_SCHEMA))
+        run_available(stream, output_path(output_dir, name), f"{checkpoint_dir}/{name}", "append",
+                      fmt="csv", options={"header": "false"})
+    return read_alert_outputs(spark, output_dir)
+
+
+def stream_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert job run continuously over the report stream."""
+    base = work_dir(spark, "stream_alert_job")
+    reports = read_reports(spark, tables_dir).select(*REPORT_SCHEMA.fieldNames())
+    land_replay(reports, f"{base}/input", time_slices(reports, "recv_ts", 120), marker={"time_s": MARKER_TIME_S})
+    return stream_alert_job_run(spark, f"{base}/input", f"{base}/output", f"{base}/checkpoint")
+
+
+STREAM_ALERT_JOB_SQL = (
+    "SELECT 'speedfines' AS alert, concat_ws(',', time_s, vid, xway, seg, dir, spd) AS line FROM ("
+    + STREAM_SPEED_FINES_SQL.strip() + ")\nUNION ALL\n"
+    "SELECT 'avgspeedfines', concat_ws(',', time1, time2, vid, xway, dir, avg_spd) FROM ("
+    + STREAM_AVG_SPEED_FINES_SQL.strip() + ")\nUNION ALL\n"
+    "SELECT 'accidents', concat_ws(',', time1, time2, vid, xway, seg, dir, pos) FROM ("
+    + STREAM_ACCIDENTS_SQL.strip() + ")\n")
+
+
+def _replay_text(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 600) -> DataFrame:
+    from roadwatch.sources.tables import read_text_lines
+    lines = read_text_lines(spark, tables_dir)
+    land_replay(lines, folder, time_slices(lines, "recv_ts", slice_seconds))
+    return read_replay(spark, folder, lines.schema)
+
+
+def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running word counts over the text stream, published as an upserted counts table."""
+    from roadwatch.streaming.words import publish_counts, read_counts, stream_word_counts
+    base = work_dir(spark, "stream_word_count")
+    counts = stream_word_counts(_replay_text(spark, tables_dir, f"{base}/input"))
+    publish_counts(counts, f"{base}/counts", f"{base}/checkpoint")
+    return read_counts(spark, f"{base}/counts")
+
+
+def stream_word_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changelog of the live word count: batch_id, word, cnt for every changed total."""
+    from roadwatch.streaming.words import publish_counts, read_changes, stream_word_counts
+    base = work_dir(spark, "stream_word_count_updates")
+    counts = stream_word_counts(_replay_text(spark, tables_dir, f"{base}/input"))
+    publish_counts(counts, f"{base}/counts", f"{base}/checkpoint")
+    return read_changes(spark, f"{base}/counts")
+
+
+def stream_parse_report_lines(spark: SparkSession, tables_dir: str, n_slices: int = 8) -> DataFrame:
+    """Feed files ingested as they land, whole files per micro-batch, with whole-file rejection."""
+    from roadwatch.sources.tables import read_feed_lines
+    from roadwatch.streaming.feed import ingest_stream
+    base = work_dir(spark, "stream_parse_report_lines")
+    lines = read_feed_lines(spark, tables_dir)
+    land_replay(lines, f"{base}/input", group_slices("file", n_slices))
+    stream = read_replay(spark, f"{base}/input", lines.schema)
+    ingest_stream(stream, f"{base}/reports", f"{base}/quarantine", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/reports").drop("batch_id")
+
+
+def _batch_sql():
+    from roadwatch.plans import feed as feed_plans
+    from roadwatch.plans import words as word_plans
+    return word_plans.WORD_COUNT_SQL, feed_plans.PARSE_REPORT_LINES_SQL
+
+
+STREAM_WORD_COUNT_SQL, STREAM_PARSE_REPORT_LINES_SQL = _batch_sql()

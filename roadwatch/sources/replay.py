@@ -42,17 +42,27 @@ def _set_slice_mtimes(spark: SparkSession, folder: str) -> int:
     return len(slices)
 
 
-def land_replay(df: DataFrame, folder: str, order_col: str, slice_seconds: int = 60,
-                marker: dict | None = None) -> int:
-    """Write ``df`` below ``folder`` as one slice per ``slice_seconds`` of ``order_col``.
+def time_slices(df: DataFrame, order_col: str, slice_seconds: int):
+    """Slice number of each row: ``slice_seconds``-wide steps of a timestamp or seconds column."""
+    micros = F.unix_micros(F.col(order_col)) if dict(df.dtypes)[order_col].startswith("timestamp") \
+        else F.col(order_col).cast("long") * 1_000_000
+    return F.floor(micros / F.lit(slice_seconds * 1_000_000)).cast("long")
+
+
+def group_slices(group_col: str, n_slices: int):
+    """Slice number that keeps every group of ``group_col`` whole, spread over ``n_slices``."""
+    return F.pmod(F.xxhash64(F.col(group_col)), F.lit(n_slices)).cast("long")
 
-    ``marker`` (column -> value) adds a final one-row slice after all others;
-    columns it does not name are null.  Returns the number of slices.
+
+def land_replay(df: DataFrame, folder: str, slices, marker: dict | None = None) -> int:
+    """Write ``df`` below ``folder``, one folder per slice number given by the column ``slices``.
+
+    Slices are replayed in ascending number.  ``marker`` (column -> value)
+    adds a final one-row slice after all others; columns it does not name are
+    null.  Returns the number of slices.
     """
     spark = df.sparkSession
-    micros = F.unix_micros(F.col(order_col)) if dict(df.dtypes)[order_col].startswith("timestamp") \
-        else F.col(order_col).cast("long") * 1_000_000
-    sliced = df.withColumn(SLICE_COL, F.floor(micros / F.lit(slice_seconds * 1_000_000)).cast("long"))
+    sliced = df.withColumn(SLICE_COL, slices)
     sliced.repartition(SLICE_COL).write.mode("overwrite").partitionBy(SLICE_COL).parquet(folder)
     if marker is not None:
         last = sliced.agg(F.max(SLICE_COL)).first()[0]

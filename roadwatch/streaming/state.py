@@ -1,0 +1,158 @@
+"""Stateful zone folds for the report stream (``applyInPandasWithState``).
+
+The running zone totals of a vehicle are a fold in arrival order that never
+resets; Spark's built-in aggregations cannot fold in a given order and
+analytic windows are not allowed on streams, so each vehicle's totals live in
+a small keyed state (count, speed sum, segment bits, least and greatest time)
+updated by a vectorised pandas function per micro-batch.
+
+Average-speed fines add sessions of qualifying updates.  The event-time clock
+(the greatest event time seen in earlier micro-batches, taken from every
+report) is read from the watermark.  A report at least ``gap`` seconds behind
+the clock still enters the totals but its own update is not a candidate; a
+session is final once the clock is ``2 * gap`` past its last update, because
+any later report that could still join it would be late.  An event-time
+timeout fires at that point, so sessions close even when the vehicle sends
+nothing more.
+
+The watermark delay is the lateness up to which reports still enter the
+totals (``lateness_s``); Spark drops reports that are later than that.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from roadwatch.functions.time import full_zone_mask, segment_bit, segment_set_string
+from roadwatch.schema import AVG_SPEED_LIMIT, SESSION_GAP_S, VEHICLE_KEY, ZONE
+from roadwatch.streaming.alerts import EVENT_TIME_SHIFT_S, pinned, with_event_time
+
+# The state functions run in Python workers; ship this module's code with
+# them so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+K = list(VEHICLE_KEY)
+ARRIVAL_ORDER = ["recv_ts", "time_s", "pos", "spd", "seg"]
+
+TOTALS_STATE = "n long, spd_sum long, bits long, time1 int, time2 int"
+RUNNING_OUT = ("vid int, xway int, dir int, time_s int, n long, time1 int, time2 int, "
+               "spd_sum long, bits long")
+FINES_STATE = TOTALS_STATE + ", pending string"
+FINES_OUT = "time1 int, time2 int, vid int, xway int, dir int, avg_spd int"
+
+
+def _fold_totals(pdf: pd.DataFrame, totals: tuple) -> tuple[pd.DataFrame, tuple]:
+    """Running totals after every row of ``pdf`` (already in arrival order), continuing ``totals``."""
+    n0, sum0, bits0, t1_0, t2_0 = totals
+    spd = pdf["spd"].to_numpy(dtype=np.int64)
+    t = pdf["time_s"].to_numpy(dtype=np.int64)
+    bits = pdf["bit"].to_numpy(dtype=np.int64)
+    out = pd.DataFrame({
+        "n": n0 + np.arange(1, len(pdf) + 1, dtype=np.int64),
+        "spd_sum": sum0 + np.cumsum(spd),
+        "bits": np.bitwise_or.accumulate(np.concatenate([[bits0], bits]))[1:],
+        "time1": np.minimum.accumulate(np.concatenate([[t1_0 if t1_0 is not None else t[0]], t]))[1:],
+        "time2": np.maximum.accumulate(np.concatenate([[t2_0 if t2_0 is not None else t[0]], t]))[1:],
+    })
+    last = out.iloc[-1]
+    return out, (int(last.n), int(last.spd_sum), int(last.bits), int(last.time1), int(last.time2))
+
+
+def _sorted_rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    pdf = pd.concat(list(batches), ignore_index=True)
+    return pdf.sort_values(ARRIVAL_ORDER, na_position="last", kind="mergesort").reset_index(drop=True)
+
+
+def _zone_input(reports: DataFrame, zone: tuple[int, int], delay: str) -> DataFrame:
+    lo, hi = zone
+    timed = with_event_time(reports, delay)
+    return (timed.where(pinned(F.col("spd").isNotNull() & F.col("seg").between(lo, hi)))
+            .select(*K, "time_s", "pos", "spd", "seg", "recv_ts", "ts", segment_bit("seg", lo).alias("bit")))
+
+
+def stream_zone_running_stats(reports: DataFrame, zone: tuple[int, int] = ZONE) -> DataFrame:
+    """One update per zone report as it arrives, folded in arrival order; totals never expire."""
+    lo, hi = zone
+
+    def fold(key, batches, state: GroupState):
+        totals = state.get if state.exists else (0, 0, 0, None, None)
+        pdf = _sorted_rows(batches)
+        if pdf.empty:
+            return
+        out, totals = _fold_totals(pdf, totals)
+        state.update(totals)
+        out.insert(0, "time_s", pdf["time_s"].to_numpy())
+        for i, c in enumerate(K):
+            out.insert(i, c, key[i])
+        yield out[["vid", "xway", "dir", "time_s", "n", "time1", "time2", "spd_sum", "bits"]]
+
+    zone_rows = _zone_input(reports, zone, "0 seconds")
+    folded = zone_rows.groupBy(*K).applyInPandasWithState(
+        fold, RUNNING_OUT, TOTALS_STATE, "append", GroupStateTimeout.NoTimeout)
+    return folded.select(*K, "time_s", "n", "time1", "time2", "spd_sum",
+                         segment_set_string("bits", lo, hi).alias("segs"))
+
+
+def _sessions(pending: list, gap: int) -> list[list]:
+    """Split candidate updates [time_s, time1, time2, avg, seq] into gap sessions by time_s."""
+    out: list[list] = []
+    for item in sorted(pending, key=lambda p: (p[0], p[4])):
+        if out and item[0] - out[-1][-1][0] <= gap:
+            out[-1].append(item)
+        else:
+            out.append([item])
+    return out
+
+
+def stream_avg_speed_fines(reports: DataFrame, zone: tuple[int, int] = ZONE, limit: int = AVG_SPEED_LIMIT,
+                           gap_s: int = SESSION_GAP_S, lateness_s: int = 4 * 3600) -> DataFrame:
+    """Average-speed fines from the stream, one row per closed session of qualifying updates."""
+    full = full_zone_mask(*zone)
+    shift = EVENT_TIME_SHIFT_S
+
+    def fold(key, batches, state: GroupState):
+        wm_ms = state.getCurrentWatermarkMs()
+        clock = wm_ms // 1000 - shift + lateness_s if wm_ms > 0 else None
+        if state.exists:
+            n, s, bits, t1, t2, pending_json = state.get
+            totals, pending = (n, s, bits, t1, t2), json.loads(pending_json)
+        else:
+            totals, pending = (0, 0, 0, None, None), []
+        seq = totals[0]
+        if not state.hasTimedOut:
+            pdf = _sorted_rows(batches)
+            if not pdf.empty:
+                out, totals = _fold_totals(pdf, totals)
+                avg = out["spd_sum"].to_numpy() // out["n"].to_numpy()
+                t = pdf["time_s"].to_numpy()
+                on_time = np.ones(len(pdf), dtype=bool) if clock is None else clock < t + gap_s
+                cand = on_time & (out["bits"].to_numpy() == full) & (avg >= limit)
+                for i in np.nonzero(cand)[0]:
+                    pending.append([int(t[i]), int(out.time1.iat[i]), int(out.time2.iat[i]), int(avg[i]),
+                                    int(seq + i + 1)])
+        fines, keep = [], []
+        for session in _sessions(pending, gap_s):
+            end = session[-1][0]
+            if clock is not None and clock >= end + 2 * gap_s:
+                best = max(session, key=lambda p: (p[2], p[4]))
+                fines.append((best[1], best[2], key[0], key[1], key[2], best[3]))
+            else:
+                keep.extend(session)
+        state.update((*totals, json.dumps(keep)))
+        if keep:
+            first_end = min(sess[-1][0] for sess in _sessions(keep, gap_s))
+            state.setTimeoutTimestamp((first_end + 2 * gap_s + shift - lateness_s) * 1000 - 1)
+        if fines:
+            yield pd.DataFrame(fines, columns=["time1", "time2", "vid", "xway", "dir", "avg_spd"])
+
+    zone_rows = _zone_input(reports, zone, f"{lateness_s} seconds")
+    return zone_rows.groupBy(*K).applyInPandasWithState(
+        fold, FINES_OUT, FINES_STATE, "append", GroupStateTimeout.EventTimeTimeout)
