@@ -295,3 +295,10 @@ def approx_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile speed per segment in one pass."""
     from roadwatch.operators import sketches
     return sketches.approx_quantiles(read_reports(spark, tables_dir), "spd", by=["xway", "dir", "seg"])
+
+
+def accident_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accident incidents grouped transitively by place and time, such as pile-ups."""
+    from roadwatch.operators.clusters import accident_clusters as clusters
+    incidents = ep.accident_incidents(alert_ops.accidents(read_reports(spark, tables_dir)))
+    return clusters(incidents)
