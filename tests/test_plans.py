@@ -41,7 +41,7 @@ def test_speed_fines_push_filter_and_prune_columns(spark, small_dir):
 def test_accident_windows_aggregate_by_hash(spark, small_dir):
     plan = _plan(alerts.accidents(spark, small_dir))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
-    assert "EqualTo(spd,0)" in plan and plan.count("Exchange") == 1
+    assert "EqualTo(spd,0)" in plan and plan.count("hashpartitioning(") == 1
 
 
 def test_top_speed_reports_limit_before_shuffle(spark, small_dir):
