@@ -52,7 +52,7 @@ def parse_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_report_lines_job(spark, tables_dir, f"{base}/reports", f"{base}/quarantine")
 
 
-REPORT_LINE_ERRORS_SQL = "WITH" + _CLASSIFIED_CTE + """
+REPORT_LINE_ERROR_LINES_SQL = "WITH" + _CLASSIFIED_CTE + """
 SELECT file, line_no, line FROM v WHERE NOT valid
 """
 

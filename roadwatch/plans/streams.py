@@ -11,13 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.plans import alerts as alert_plans
+from roadwatch.plans import feed as feed_plans
 from roadwatch.plans import quality as quality_plans
-from roadwatch.schema import REPORT_SCHEMA
+from roadwatch.plans import words as word_plans
+from roadwatch.plans.jobs import output_path, read_alert_outputs
+from roadwatch.schema import ACCIDENTS_NAME, AVG_SPEED_FINES_NAME, REPORT_SCHEMA, SPEED_FINES_NAME
 from roadwatch.session import work_dir
 from roadwatch.sources.replay import group_slices, land_replay, read_replay, time_slices
-from roadwatch.sources.tables import read_reports
+from roadwatch.sources.tables import read_feed_lines, read_reports, read_text_lines
 from roadwatch.streaming import alerts as ops
+from roadwatch.streaming import state
+from roadwatch.streaming.feed import ingest_stream
 from roadwatch.streaming.runner import run_available
+from roadwatch.streaming.words import publish_counts, read_changes, read_counts, stream_word_counts
 
 # Event time of the closing marker: far past any report of the recording.
 MARKER_TIME_S = 2_000_000_000 - ops.EVENT_TIME_SHIFT_S
@@ -149,8 +155,7 @@ FROM r
 
 def stream_zone_running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live running zone totals, one update per zone report in arrival order."""
-    from roadwatch.streaming.state import stream_zone_running_stats as op
-    return _run(spark, tables_dir, "stream_zone_running_stats", op)
+    return _run(spark, tables_dir, "stream_zone_running_stats", state.stream_zone_running_stats)
 
 
 STREAM_AVG_SPEED_FINES_SQL = "WITH" + _CLOCK_CTE + """, z AS (
@@ -182,8 +187,7 @@ SELECT time1, time2, vid, xway, dir, CAST(avg_spd AS INTEGER) AS avg_spd FROM k
 
 def stream_avg_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average-speed fines from the report stream, with per-vehicle totals kept in state."""
-    from roadwatch.streaming.state import stream_avg_speed_fines as op
-    return _run(spark, tables_dir, "stream_avg_speed_fines", op)
+    return _run(spark, tables_dir, "stream_avg_speed_fines", state.stream_avg_speed_fines)
 
 
 def stream_alert_job_run(spark: SparkSession, stream_input: str, output_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -192,10 +196,7 @@ def stream_alert_job_run(spark: SparkSession, stream_input: str, output_dir: str
     Every stream takes its event-time clock from all reports.  Returns the
     outputs as (alert, line) rows.
     """
-    from roadwatch.plans.jobs import output_path, read_alert_outputs
-    from roadwatch.schema import ACCIDENTS_NAME, AVG_SPEED_FINES_NAME, SPEED_FINES_NAME
-    from roadwatch.streaming.state import stream_avg_speed_fines as avg_op
-    for name, op in ((SPEED_FINES_NAME, ops.stream_speed_fines), (AVG_SPEED_FINES_NAME, avg_op),
+    for name, op in ((SPEED_FINES_NAME, ops.stream_speed_fines), (AVG_SPEED_FINES_NAME, state.stream_avg_speed_fines),
                      (ACCIDENTS_NAME, ops.stream_accidents)):
         stream = op(read_replay(spark, stream_input, REPORT_SCHEMA))
         run_available(stream, output_path(output_dir, name), f"{checkpoint_dir}/{name}", "append",
@@ -221,7 +222,6 @@ STREAM_ALERT_JOB_SQL = (
 
 
 def _replay_text(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 600) -> DataFrame:
-    from roadwatch.sources.tables import read_text_lines
     lines = read_text_lines(spark, tables_dir)
     land_replay(lines, folder, time_slices(lines, "recv_ts", slice_seconds))
     return read_replay(spark, folder, lines.schema)
@@ -229,7 +229,6 @@ def _replay_text(spark: SparkSession, tables_dir: str, folder: str, slice_second
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word counts over the text stream, published as an upserted counts table."""
-    from roadwatch.streaming.words import publish_counts, read_counts, stream_word_counts
     base = work_dir(spark, "stream_word_count")
     counts = stream_word_counts(_replay_text(spark, tables_dir, f"{base}/input"))
     publish_counts(counts, f"{base}/counts", f"{base}/checkpoint")
@@ -238,7 +237,6 @@ def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_word_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The changelog of the live word count: batch_id, word, cnt for every changed total."""
-    from roadwatch.streaming.words import publish_counts, read_changes, stream_word_counts
     base = work_dir(spark, "stream_word_count_updates")
     counts = stream_word_counts(_replay_text(spark, tables_dir, f"{base}/input"))
     publish_counts(counts, f"{base}/counts", f"{base}/checkpoint")
@@ -247,8 +245,6 @@ def stream_word_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_parse_report_lines(spark: SparkSession, tables_dir: str, n_slices: int = 8) -> DataFrame:
     """Feed files ingested as they land, whole files per micro-batch, with whole-file rejection."""
-    from roadwatch.sources.tables import read_feed_lines
-    from roadwatch.streaming.feed import ingest_stream
     base = work_dir(spark, "stream_parse_report_lines")
     lines = read_feed_lines(spark, tables_dir)
     land_replay(lines, f"{base}/input", group_slices("file", n_slices))
@@ -257,10 +253,5 @@ def stream_parse_report_lines(spark: SparkSession, tables_dir: str, n_slices: in
     return spark.read.parquet(f"{base}/reports").drop("batch_id")
 
 
-def _batch_sql():
-    from roadwatch.plans import feed as feed_plans
-    from roadwatch.plans import words as word_plans
-    return word_plans.WORD_COUNT_SQL, feed_plans.PARSE_REPORT_LINES_SQL
-
-
-STREAM_WORD_COUNT_SQL, STREAM_PARSE_REPORT_LINES_SQL = _batch_sql()
+STREAM_WORD_COUNT_SQL = word_plans.WORD_COUNT_SQL
+STREAM_PARSE_REPORT_LINES_SQL = feed_plans.PARSE_REPORT_LINES_SQL

@@ -51,3 +51,11 @@ def test_odd_tables(spark, data_root, fn, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")
     assert_same(fn(spark, odd), odd, sql)
+
+
+def test_report_line_errors_lists_exactly_the_invalid_lines(spark, data_root):
+    for sf in ("sf0.001", "sf0.01"):
+        d = f"{data_root}/{sf}"
+        df = feed.report_line_errors(spark, d)
+        assert_same(df.select("file", "line_no", "line"), d, feed.REPORT_LINE_ERROR_LINES_SQL)
+        assert df.where("reason IS NULL OR reason = ''").count() == 0
