@@ -39,28 +39,43 @@ def gap_sessions(ticks: DataFrame, keys: Sequence[str], time_col: str, gap: int,
             .drop("_session_start"))
 
 
-def exclusive_prefix_max(df: DataFrame, order_col: str, value_col: str, out: str,
-                         num_ranges: int | None = None) -> DataFrame:
-    """For each row, the greatest ``value_col`` among rows with a strictly smaller ``order_col``.
+def prefix_scan(df: DataFrame, order_col: str, value_col: str, out: str, how: str = "max",
+                inclusive: bool = False, num_ranges: int | None = None) -> DataFrame:
+    """For each row, the max or sum of ``value_col`` over rows earlier in ``order_col``.
 
+    Earlier means a strictly smaller ``order_col``, or smaller or equal with
+    ``inclusive``; rows sharing an order value always see the same result.
     This is a prefix scan over the whole table in one global order, computed
-    without sending the table to one task: distinct order values are collapsed
-    first, range-partitioned into contiguous ordered ranges, each range is
-    scanned on its own, the per-range maxima are combined in range order (one
-    row per range), and the result is joined back on the order value.  Rows
-    with no predecessor get null.
+    without sending the table to one task: rows are first collapsed per
+    distinct order value, the distinct values are range-partitioned into
+    contiguous ordered ranges, each range is scanned on its own, the per-range
+    totals are combined in range order (one row per range), and the result is
+    joined back on the order value.  Without a predecessor a max is null and a
+    sum is 0.
     """
+    if how not in ("max", "sum"):
+        raise ValueError(f"unsupported prefix aggregate: {how}")
+    agg = F.max if how == "max" else F.sum
     spark = df.sparkSession
-    ticks = df.groupBy(order_col).agg(F.max(value_col).alias("_tick_max"))
+    ticks = df.groupBy(order_col).agg(agg(value_col).alias("_tick"))
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (ticks.repartitionByRange(n, F.col(order_col))
               .withColumn("_range", F.spark_partition_id()))
-    within = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_within", F.max("_tick_max").over(within))
+    last = Window.currentRow if inclusive else -1
+    within = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, last)
+    ranged = ranged.withColumn("_within", agg("_tick").over(within))
     # One row per range; its ordered prefix is tiny and needs no partitioning.
-    per_range = ranged.groupBy("_range").agg(F.max("_tick_max").alias("_range_max"))
+    per_range = ranged.groupBy("_range").agg(agg("_tick").alias("_range_total"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    per_range = per_range.select("_range", F.max("_range_max").over(before).alias("_earlier"))
-    scanned = (ranged.join(per_range, "_range")
-               .select(order_col, F.greatest("_within", "_earlier").alias(out)))
+    per_range = per_range.select("_range", agg("_range_total").over(before).alias("_earlier"))
+    if how == "max":
+        combined = F.greatest("_within", "_earlier")
+    else:
+        combined = F.coalesce(F.col("_within"), F.lit(0)) + F.coalesce(F.col("_earlier"), F.lit(0))
+    scanned = ranged.join(per_range, "_range").select(order_col, combined.alias(out))
     return df.join(scanned, order_col)
+
+
+def exclusive_prefix_max(df: DataFrame, order_col: str, value_col: str, out: str) -> DataFrame:
+    """For each row, the greatest ``value_col`` among rows with a strictly smaller ``order_col``."""
+    return prefix_scan(df, order_col, value_col, out, "max")

@@ -17,7 +17,7 @@ from roadwatch.plans import words as word_plans
 from roadwatch.plans.jobs import output_path, read_alert_outputs
 from roadwatch.schema import ACCIDENTS_NAME, AVG_SPEED_FINES_NAME, REPORT_SCHEMA, SPEED_FINES_NAME
 from roadwatch.session import work_dir
-from roadwatch.sources.replay import group_slices, land_replay, read_replay, time_slices
+from roadwatch.sources.replay import SLICE_COL, arrival_slices, group_slices, land_replay, read_replay, time_slices
 from roadwatch.sources.tables import read_feed_lines, read_reports, read_text_lines
 from roadwatch.streaming import alerts as ops
 from roadwatch.streaming import state
@@ -29,10 +29,16 @@ from roadwatch.streaming.words import publish_counts, read_changes, read_counts,
 MARKER_TIME_S = 2_000_000_000 - ops.EVENT_TIME_SHIFT_S
 
 
-def replay_reports(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 120) -> DataFrame:
-    """Land the position reports in receive order below ``folder`` and stream them."""
+def land_reports(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 1800) -> int:
+    """Land the position reports below ``folder`` as an arrival-order replay with a closing marker."""
     reports = read_reports(spark, tables_dir).select(*REPORT_SCHEMA.fieldNames())
-    land_replay(reports, folder, time_slices(reports, "recv_ts", slice_seconds), marker={"time_s": MARKER_TIME_S})
+    sliced = arrival_slices(reports, "recv_ts", "time_s", slice_seconds)
+    return land_replay(sliced, folder, SLICE_COL, marker={"time_s": MARKER_TIME_S}, settle=True)
+
+
+def replay_reports(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 1800) -> DataFrame:
+    """Land the position reports in receive order below ``folder`` and stream them."""
+    land_reports(spark, tables_dir, folder, slice_seconds)
     return read_replay(spark, folder, REPORT_SCHEMA)
 
 
@@ -207,8 +213,7 @@ def stream_alert_job_run(spark: SparkSession, stream_input: str, output_dir: str
 def stream_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert job run continuously over the report stream."""
     base = work_dir(spark, "stream_alert_job")
-    reports = read_reports(spark, tables_dir).select(*REPORT_SCHEMA.fieldNames())
-    land_replay(reports, f"{base}/input", time_slices(reports, "recv_ts", 120), marker={"time_s": MARKER_TIME_S})
+    land_reports(spark, tables_dir, f"{base}/input")
     return stream_alert_job_run(spark, f"{base}/input", f"{base}/output", f"{base}/checkpoint")
 
 
@@ -221,7 +226,7 @@ STREAM_ALERT_JOB_SQL = (
     + STREAM_ACCIDENTS_SQL.strip() + ")\n")
 
 
-def _replay_text(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 600) -> DataFrame:
+def _replay_text(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 1800) -> DataFrame:
     lines = read_text_lines(spark, tables_dir)
     land_replay(lines, folder, time_slices(lines, "recv_ts", slice_seconds))
     return read_replay(spark, folder, lines.schema)

@@ -7,6 +7,14 @@ the files' modification times are set in slice order, which is the order in
 which Spark's file stream source picks them up.  Read with
 ``maxFilesPerTrigger=1`` each micro-batch holds one slice.
 
+:func:`arrival_slices` cuts the slices so that Spark's per-micro-batch
+watermark gives the same decisions as a per-report clock would: besides the
+fixed slices, a new slice starts right before every late report whose
+decisions could otherwise differ.  Spark filters late rows with the watermark
+of the previous micro-batch and evicts state with the current one, so with
+``settle=True`` every slice is preceded by an empty micro-batch, which makes
+the two agree.
+
 Optionally a closing marker row is appended as the last slice: it carries an
 event time far past the data and nulls everywhere else, so event time moves on
 and windows still open at the end of the recording close, while no operator
@@ -17,13 +25,14 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
+
+from roadwatch.operators.scans import prefix_scan
 
 SLICE_COL = "_slice"
 
 
-def _set_slice_mtimes(spark: SparkSession, folder: str) -> int:
-    """Give the files of slice i a modification time i seconds after slice i-1; return slice count."""
+def _list_slices(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(folder)
@@ -33,7 +42,25 @@ def _set_slice_mtimes(spark: SparkSession, folder: str) -> int:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(SLICE_COL + "="):
             slices.append((int(name.split("=", 1)[1]), status.getPath()))
-    slices.sort()
+    return jvm, conf, fs, sorted(slices)
+
+
+def _add_settling_slices(spark: SparkSession, folder: str, schema: T.StructType) -> None:
+    """Put an empty slice (one file without rows) right before every slice of ``folder``."""
+    empty_dir = f"{folder}/_empty"
+    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(empty_dir)
+    jvm, conf, fs, slices = _list_slices(spark, folder)
+    empty = [f.getPath() for f in fs.listStatus(jvm.org.apache.hadoop.fs.Path(empty_dir))
+             if f.getPath().getName().endswith(".parquet")][0]
+    for number, path in slices:
+        target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{SLICE_COL}={number - 1}/empty.parquet")
+        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, empty, fs, target, False, conf)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(empty_dir), True)
+
+
+def _set_slice_mtimes(spark: SparkSession, folder: str) -> int:
+    """Give the files of slice i a modification time i seconds after slice i-1; return slice count."""
+    _, _, fs, slices = _list_slices(spark, folder)
     base_ms = int(time.time() * 1000) - 3_600_000
     for i, (_, path) in enumerate(slices):
         for f in fs.listStatus(path):
@@ -54,22 +81,62 @@ def group_slices(group_col: str, n_slices: int):
     return F.pmod(F.xxhash64(F.col(group_col)), F.lit(n_slices)).cast("long")
 
 
-def land_replay(df: DataFrame, folder: str, slices, marker: dict | None = None) -> int:
-    """Write ``df`` below ``folder``, one folder per slice number given by the column ``slices``.
+def arrival_slices(df: DataFrame, recv_col: str = "recv_ts", time_col: str = "time_s",
+                   slice_seconds: int = 1800, horizon_s: int = 150) -> DataFrame:
+    """``df`` with a slice number that replays it in arrival order with exact lateness.
 
-    Slices are replayed in ascending number.  ``marker`` (column -> value)
-    adds a final one-row slice after all others; columns it does not name are
-    null.  Returns the number of slices.
+    A report's clock is the greatest event time among reports received
+    strictly before it; it is late when the clock is past its own time.
+    Spark's watermark only knows the greatest event time of earlier
+    micro-batches, so a late report must start a micro-batch of its own
+    unless the micro-batch's starting clock already lies ``horizon_s`` past
+    its time, where every window or session it could reach has closed anyway
+    (``horizon_s`` must cover the longest window plus its step, or the session
+    gap plus delay).  Slices otherwise span ``slice_seconds`` of arrival time.
+    """
+    recv_us = F.unix_micros(F.col(recv_col))
+    base = df.withColumn("_recv_us", recv_us).withColumn(
+        "_k", F.floor(F.col("_recv_us") / F.lit(slice_seconds * 1_000_000)).cast("long"))
+    clocked = prefix_scan(base, "_recv_us", time_col, "_clock", "max")
+    # Clock at the start of each fixed slice: greatest event time of all earlier slices.
+    starts = clocked.groupBy("_k").agg(F.max(time_col).alias("_kmax"))
+    starts = starts.select("_k", F.max("_kmax").over(
+        Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)).alias("_kclock"))
+    flagged = clocked.join(starts, "_k").withColumn(
+        "_cut", ((F.col("_clock") > F.col(time_col))
+                 & ~F.coalesce(F.col("_kclock") >= F.col(time_col) + horizon_s, F.lit(False))).cast("long"))
+    counted = prefix_scan(flagged, "_recv_us", "_cut", "_cuts", "sum", inclusive=True)
+    # Even numbers, so that a settling slice fits right before each.
+    return counted.withColumn(SLICE_COL, (F.col("_k") * F.lit(1 << 32) + F.col("_cuts")) * 2).select(
+        *df.columns, SLICE_COL)
+
+
+def land_replay(df: DataFrame, folder: str, slices: Column | str, marker: dict | None = None,
+                settle: bool = False) -> int:
+    """Write ``df`` below ``folder``, one folder per slice number.
+
+    ``slices`` is a column expression giving each row's slice number, or the
+    name of a column of ``df`` holding it (that column is not written as
+    data).  Slices are replayed in ascending number.  ``marker`` (column ->
+    value) adds a final one-row slice after all others; columns it does not
+    name are null.  With ``settle`` an empty slice precedes every slice;
+    slice numbers must then be even.  Returns the number of slices.
     """
     spark = df.sparkSession
-    sliced = df.withColumn(SLICE_COL, slices)
+    if isinstance(slices, str):
+        sliced = df.withColumnRenamed(slices, SLICE_COL) if slices != SLICE_COL else df
+        df = df.drop(slices)
+    else:
+        sliced = df.withColumn(SLICE_COL, slices)
     sliced.repartition(SLICE_COL).write.mode("overwrite").partitionBy(SLICE_COL).parquet(folder)
     if marker is not None:
-        last = sliced.agg(F.max(SLICE_COL)).first()[0]
+        last = spark.read.parquet(folder).agg(F.max(SLICE_COL)).first()[0]
         last = 0 if last is None else last
         row = {f.name: marker.get(f.name) for f in df.schema.fields}
-        marker_df = spark.createDataFrame([row], schema=df.schema).withColumn(SLICE_COL, F.lit(last + 1))
+        marker_df = spark.createDataFrame([row], schema=df.schema).withColumn(SLICE_COL, F.lit(last + 2))
         marker_df.write.mode("append").partitionBy(SLICE_COL).parquet(folder)
+    if settle:
+        _add_settling_slices(spark, folder, df.schema)
     return _set_slice_mtimes(spark, folder)
 
 
