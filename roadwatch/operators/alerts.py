@@ -104,14 +104,28 @@ def avg_speed_fines(reports: DataFrame, zone: tuple[int, int] = ZONE, limit: int
     stats = zone_running_stats(reports, zone)
     avg = F.expr("spd_sum div n")
     qualifying = stats.where((F.col("bits") == full_zone_mask(lo, hi)) & (avg >= limit))
-    # Last qualifying update of each (vehicle, second): the greatest n.
+    # Per (vehicle, second) the last qualifying update (greatest n).  time1 is
+    # the vehicle's first zone time on every update and time2 the report's
+    # own time, so only the average varies; it rides in the low half of a
+    # packed long whose maximum picks the greatest n, keeping the aggregate a
+    # hash aggregate.
     ticks = qualifying.groupBy(*K, "time_s").agg(
-        F.max_by(F.struct("time1", "time2", avg.alias("avg_spd")), F.col("n")).alias("last"))
+        F.min("time1").alias("time1"), F.max(_pack(F.col("n"), avg)).alias("last"))
     sessions = gap_sessions(ticks, K, "time_s", gap_s)
-    fines = sessions.groupBy(*K, "session").agg(F.max_by("last", "time_s").alias("last"))
-    return fines.select(
-        F.col("last.time1").alias("time1"), F.col("last.time2").alias("time2"), *K,
-        F.col("last.avg_spd").cast("int").alias("avg_spd"))
+    # Per session the update with the greatest time2: the last second's.
+    fines = sessions.groupBy(*K, "session").agg(
+        F.min("time1").alias("time1"), F.max("time_s").alias("time2"),
+        F.max(_pack(F.col("time_s"), _unpack_low(F.col("last")))).alias("last"))
+    return fines.select("time1", "time2", *K, _unpack_low(F.col("last")).alias("avg_spd"))
+
+
+def _pack(high, low):
+    """(high, low) packed into one long ordered like the pair; low is a 32-bit int."""
+    return high.cast("long") * F.lit(1 << 32) + (low.cast("long") + F.lit(1 << 31))
+
+
+def _unpack_low(packed):
+    return (packed.bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(1 << 31)).cast("int")
 
 
 def zone_passes(reports: DataFrame, zone: tuple[int, int] = ZONE, gap_s: int = SESSION_GAP_S) -> DataFrame:
@@ -156,12 +170,11 @@ def stopped_reports(reports: DataFrame) -> DataFrame:
 
 def _pack_time_seg(time_col: str = "time_s", seg_col: str = "seg"):
     """(time, seg) packed into one long whose order is the pair's order."""
-    return (F.col(time_col).cast("long") * F.lit(1 << 32)
-            + (F.col(seg_col).cast("long") + F.lit(1 << 31)))
+    return _pack(F.col(time_col), F.col(seg_col))
 
 
 def _unpack_seg(packed):
-    return (packed.bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(1 << 31)).cast("int")
+    return _unpack_low(packed)
 
 
 def stop_windows(reports: DataFrame, size_s: int = STOP_WINDOW_S, slide_s: int = STOP_SLIDE_S,

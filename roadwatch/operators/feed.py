@@ -46,18 +46,36 @@ def feed_file_audit(lines: DataFrame) -> DataFrame:
         .withColumn("accepted", F.col("n_invalid") == 0))
 
 
-def accepted_reports(lines: DataFrame) -> DataFrame:
-    """Typed reports of every line of an accepted file: file, line_no and the eight fields."""
-    c = classify_lines(lines)
-    good = c.join(rejected_files(lines), "file", "left_anti")
-    return good.select("file", "line_no",
-                       *[F.col("fields")[i].alias(name) for i, name in enumerate(REPORT_FIELDS)])
+def accepted_reports(lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """Typed reports of every line of an accepted file: file, line_no and the eight fields.
+
+    ``rejected`` is the result of :func:`rejected_files` when already at
+    hand.  Every line of an accepted file is valid, so the lines are only
+    split and cast here, not validated again.
+    """
+    rejected = rejected_files(lines) if rejected is None else rejected
+    fields = line_fields(clean_line("line"))
+    good = lines.join(rejected, "file", "left_anti")
+    return good.select("file", "line_no", *[fields[i].alias(name) for i, name in enumerate(REPORT_FIELDS)])
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
+def quarantined_lines(lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """All lines of rejected files, with the reason for the malformed ones."""
-    c = classify_lines(lines)
-    return c.join(rejected_files(lines), "file", "left_semi").select("file", "line_no", "line", "reason")
+    rejected = rejected_files(lines) if rejected is None else rejected
+    return (classify_lines(lines.join(rejected, "file", "left_semi"))
+            .select("file", "line_no", "line", "reason"))
+
+
+def ingest(lines: DataFrame, reports_path: str, quarantine_path: str) -> None:
+    """Write accepted reports and quarantined files as Parquet tables.
+
+    The set of rejected files is computed once and checkpointed, so the two
+    writes scan the lines once each and only the rejected files' lines are
+    validated a second time.
+    """
+    rejected = rejected_files(lines).checkpoint()
+    quarantined_lines(lines, rejected).write.mode("overwrite").parquet(quarantine_path)
+    accepted_reports(lines, rejected).write.mode("overwrite").parquet(reports_path)
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import feed as ops
-from roadwatch.session import work_dir
-from roadwatch.sources.sinks import write_table
+from roadwatch.session import ensure_checkpoint_dir, work_dir
 from roadwatch.sources.tables import read_feed_lines
 
 # DuckDB: a line is valid when, without one trailing CR, it has the valid
@@ -40,9 +39,8 @@ FROM v WHERE file NOT IN (SELECT file FROM v WHERE NOT valid)
 def parse_report_lines_job(spark: SparkSession, tables_dir: str, reports_path: str,
                            quarantine_path: str) -> DataFrame:
     """Validate all feed lines, quarantine rejected files, write accepted reports; return them."""
-    lines = read_feed_lines(spark, tables_dir)
-    write_table(ops.quarantined_lines(lines), quarantine_path)
-    write_table(ops.accepted_reports(lines), reports_path)
+    ensure_checkpoint_dir(spark)
+    ops.ingest(read_feed_lines(spark, tables_dir), reports_path, quarantine_path)
     return spark.read.parquet(reports_path)
 
 

@@ -9,8 +9,8 @@ from roadwatch.operators import feed
 from roadwatch.plans import alerts as alert_plans
 from roadwatch.plans import feed as feed_plans
 from roadwatch.schema import ACCIDENTS_NAME, AVG_SPEED_FINES_NAME, SPEED_FINES_NAME
-from roadwatch.session import work_dir
-from roadwatch.sources.sinks import write_csv, write_table
+from roadwatch.session import ensure_checkpoint_dir, work_dir
+from roadwatch.sources.sinks import write_csv
 
 
 def output_path(output_dir: str, name: str) -> str:
@@ -42,9 +42,8 @@ def run_alert_job(spark: SparkSession, feed_lines_path: str, output_dir: str,
     executor never re-runs it.
     """
     staging = staging_dir or work_dir(spark, "alert_job_staging")
-    lines = spark.read.parquet(feed_lines_path)
-    write_table(feed.quarantined_lines(lines), f"{staging}/quarantine")
-    write_table(feed.accepted_reports(lines), f"{staging}/reports")
+    ensure_checkpoint_dir(spark)
+    feed.ingest(spark.read.parquet(feed_lines_path), f"{staging}/reports", f"{staging}/quarantine")
     reports = spark.read.parquet(f"{staging}/reports")
     write_alerts(reports, output_dir, single_file)
     return read_alert_outputs(spark, output_dir)

@@ -19,8 +19,12 @@ def ingest_stream(lines: DataFrame, reports_path: str, quarantine_path: str, che
     """Run the feed-line stream to the end of its input, writing accepted reports and quarantined files."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        feed.quarantined_lines(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        feed.accepted_reports(batch).write.mode("overwrite").parquet(f"{reports_path}/batch_id={batch_id}")
+        rejected = feed.rejected_files(batch).persist()
+        feed.quarantined_lines(batch, rejected).write.mode("overwrite").parquet(
+            f"{quarantine_path}/batch_id={batch_id}")
+        feed.accepted_reports(batch, rejected).write.mode("overwrite").parquet(
+            f"{reports_path}/batch_id={batch_id}")
+        rejected.unpersist()
         batch.unpersist()
 
     run_each_batch(lines, ingest, checkpoint_path, mode="append")
