@@ -58,17 +58,13 @@ def zone_running_stats(reports: DataFrame, zone: tuple[int, int] = ZONE) -> Data
     z = zone_reports(reports, zone)
     inside = Window.partitionBy(*K, "time_s").orderBy(*zone_order()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    tick = Window.partitionBy(*K, "time_s")
-    z = z.select(*K, "time_s",
-                 F.count(F.lit(1)).over(inside).alias("n_in"),
-                 F.sum("spd").over(inside).alias("sum_in"),
-                 F.bit_or("bit").over(inside).alias("bits_in"),
-                 F.count(F.lit(1)).over(tick).alias("tick_n"),
-                 F.sum("spd").over(tick).alias("tick_sum"),
-                 F.bit_or("bit").over(tick).alias("tick_bits"))
-    # One row per (vehicle, second); the tick totals are equal on all its rows.
-    ticks = z.groupBy(*K, "time_s").agg(F.max("tick_n").alias("tn"), F.max("tick_sum").alias("ts"),
-                                         F.max("tick_bits").alias("tb"))
+    rows = z.select(*K, "time_s",
+                    F.count(F.lit(1)).over(inside).alias("n_in"),
+                    F.sum("spd").over(inside).alias("sum_in"),
+                    F.bit_or("bit").over(inside).alias("bits_in"))
+    # One row per (vehicle, second), aggregated partially before its shuffle.
+    ticks = z.groupBy(*K, "time_s").agg(F.count(F.lit(1)).alias("tn"), F.sum("spd").alias("ts"),
+                                         F.bit_or("bit").alias("tb"))
     earlier = Window.partitionBy(*K).orderBy("time_s").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*K)
     ticks = ticks.select(
@@ -77,7 +73,7 @@ def zone_running_stats(reports: DataFrame, zone: tuple[int, int] = ZONE) -> Data
         F.coalesce(F.sum("ts").over(earlier), F.lit(0)).alias("sum_before"),
         F.coalesce(F.bit_or("tb").over(earlier), F.lit(0)).alias("bits_before"),
         F.min("time_s").over(whole).alias("time1"))
-    out = z.join(ticks, [*K, "time_s"])
+    out = rows.join(ticks, [*K, "time_s"])
     bits = F.col("bits_before").bitwiseOR(F.col("bits_in"))
     return out.select(
         *K, "time_s",
