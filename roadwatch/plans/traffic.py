@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from roadwatch.operators import alerts as alert_ops
 from roadwatch.operators import sketches
 from roadwatch.operators.clusters import accident_clusters as clusters
+from roadwatch.plans.alerts import ACCIDENTS_SQL, AVG_SPEED_FINES_SQL, SPEED_FINES_SQL
 from roadwatch.operators import episodes as ep
 from roadwatch.operators import traffic as ops
 from roadwatch.sources.tables import read_reports
@@ -183,6 +184,19 @@ def _alert_rows(spark: SparkSession, tables_dir: str):
     return speed.unionByName(avg).unionByName(acc)
 
 
+ALERTS_UNION_SQL = (
+    "SELECT 'speedfines' AS alert, vid, xway, dir, time_s AS time1, time_s AS time2 FROM ("
+    + SPEED_FINES_SQL.strip() + ")\nUNION ALL\n"
+    "SELECT 'avgspeedfines', vid, xway, dir, time1, time2 FROM (" + AVG_SPEED_FINES_SQL.strip() + ")\nUNION ALL\n"
+    "SELECT 'accidents', vid, xway, dir, time1, time2 FROM (" + ACCIDENTS_SQL.strip() + ")\n")
+
+VEHICLE_ALERT_SUMMARY_SQL = (
+    "SELECT vid, count(*) FILTER (WHERE alert = 'speedfines') AS n_speed_fines,\n"
+    "       count(*) FILTER (WHERE alert = 'avgspeedfines') AS n_avg_speed_fines,\n"
+    "       count(*) FILTER (WHERE alert = 'accidents') AS n_accidents\n"
+    "FROM (" + ALERTS_UNION_SQL + ") GROUP BY vid\n")
+
+
 def alerts_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three alert kinds in one table: alert, vid, xway, dir, time1, time2."""
     return _alert_rows(spark, tables_dir)
