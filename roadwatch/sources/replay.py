@@ -82,17 +82,20 @@ def group_slices(group_col: str, n_slices: int):
 
 
 def arrival_slices(df: DataFrame, recv_col: str = "recv_ts", time_col: str = "time_s",
-                   slice_seconds: int = 1800, horizon_s: int = 150) -> DataFrame:
+                   slice_seconds: int = 1800, window_step_s: int = 30, window_span_s: int = 120,
+                   session_thresholds: tuple[int, ...] = (31, 32)) -> DataFrame:
     """``df`` with a slice number that replays it in arrival order with exact lateness.
 
     A report's clock is the greatest event time among reports received
     strictly before it; it is late when the clock is past its own time.
     Spark's watermark only knows the greatest event time of earlier
-    micro-batches, so a late report must start a micro-batch of its own
-    unless the micro-batch's starting clock already lies ``horizon_s`` past
-    its time, where every window or session it could reach has closed anyway
-    (``horizon_s`` must cover the longest window plus its step, or the session
-    gap plus delay).  Slices otherwise span ``slice_seconds`` of arrival time.
+    micro-batches, which lies somewhere between the clock at the start of the
+    report's fixed slice and its own clock.  That matters only if a threshold
+    of the report lies in between: the end of a window holding it (a multiple
+    of ``window_step_s`` at most ``window_span_s`` after its time) or its time
+    plus one of ``session_thresholds``.  Such a report starts a slice of its
+    own, so the watermark equals its clock; other slices span
+    ``slice_seconds`` of arrival time.
     """
     recv_us = F.unix_micros(F.col(recv_col))
     base = df.withColumn("_recv_us", recv_us).withColumn(
@@ -102,9 +105,16 @@ def arrival_slices(df: DataFrame, recv_col: str = "recv_ts", time_col: str = "ti
     starts = clocked.groupBy("_k").agg(F.max(time_col).alias("_kmax"))
     starts = starts.select("_k", F.max("_kmax").over(
         Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)).alias("_kclock"))
-    flagged = clocked.join(starts, "_k").withColumn(
-        "_cut", ((F.col("_clock") > F.col(time_col))
-                 & ~F.coalesce(F.col("_kclock") >= F.col(time_col) + horizon_s, F.lit(False))).cast("long"))
+    t, clock = F.col(time_col), F.col("_clock")
+    lo = F.greatest(F.coalesce(F.col("_kclock"), t), t)
+    hi = F.least(clock, t + window_span_s)
+    window_end_between = (hi > lo) & (F.floor(hi / window_step_s) > F.floor(lo / window_step_s))
+    session_between = F.lit(False)
+    for gap in session_thresholds:
+        session_between = session_between | (
+            (F.col("_kclock").isNull() | (F.col("_kclock") < t + gap)) & (t + gap <= clock))
+    cut = (clock > t) & (window_end_between | session_between)
+    flagged = clocked.join(starts, "_k").withColumn("_cut", F.coalesce(cut, F.lit(False)).cast("long"))
     counted = prefix_scan(flagged, "_recv_us", "_cut", "_cuts", "sum", inclusive=True)
     # Even numbers, so that a settling slice fits right before each.
     return counted.withColumn(SLICE_COL, (F.col("_k") * F.lit(1 << 32) + F.col("_cuts")) * 2).select(

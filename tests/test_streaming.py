@@ -93,3 +93,17 @@ def test_dedup_stream_emits_each_report_once(spark):
     rows = [(0, 1, 50, 0, 1, 0, 1, 5280, 1)] * 3 + [(0, 1, None, 0, 1, 0, 1, None, 1)] * 2 + [(30, 1, 50, 0, 1, 0, 1, 5300, 150)]
     got = _stream(spark, rows, ops.stream_dedup_reports)
     assert got.count() == 3
+
+
+def test_arrival_slices_give_per_report_lateness(spark):
+    # The report at time 90 arrives after another vehicle's report at 125, so it
+    # misses the window [0, 120) but still counts for the later windows.
+    from roadwatch.sources.replay import SLICE_COL, arrival_slices
+    rows = ([r + (r[0] + 1,) for r in stop([0, 30, 60])] + [(125, 8, 50, 1, 1, 0, 10, 52800, 126)]
+            + [r + (127,) for r in stop([90])] + [r + (r[0] + 1,) for r in stop([150], vid=9)])
+    df = reports(spark, rows)
+    assert batch_ops.accidents(df).count() == 1
+    base = work_dir(spark, "arrival-test")
+    land_replay(arrival_slices(df), f"{base}/in", SLICE_COL, marker=MARKER, settle=True)
+    run_available(ops.stream_accidents(read_replay(spark, f"{base}/in", REPORT_SCHEMA)), f"{base}/out", f"{base}/cp")
+    assert spark.read.parquet(f"{base}/out").count() == 0
