@@ -29,29 +29,40 @@ from roadwatch.streaming.words import publish_counts, read_changes, read_counts,
 MARKER_TIME_S = 2_000_000_000 - ops.EVENT_TIME_SHIFT_S
 
 
-def land_reports(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 1800) -> int:
-    """Land the position reports below ``folder`` as an arrival-order replay with a closing marker."""
+def land_reports(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 1800,
+                 exact_lateness: bool = True) -> int:
+    """Land the position reports below ``folder`` as an arrival-order replay with a closing marker.
+
+    With ``exact_lateness`` the slices are cut so that event-time lateness is
+    decided per report (see :func:`roadwatch.sources.replay.arrival_slices`);
+    jobs that do not drop late reports replay plain slices of receive time.
+    """
     reports = read_reports(spark, tables_dir).select(*REPORT_SCHEMA.fieldNames())
-    sliced = arrival_slices(reports, "recv_ts", "time_s", slice_seconds)
-    return land_replay(sliced, folder, SLICE_COL, marker={"time_s": MARKER_TIME_S}, settle=True)
+    if exact_lateness:
+        sliced = arrival_slices(reports, "recv_ts", "time_s", slice_seconds)
+        return land_replay(sliced, folder, SLICE_COL, marker={"time_s": MARKER_TIME_S}, settle=True)
+    return land_replay(reports, folder, time_slices(reports, "recv_ts", slice_seconds),
+                       marker={"time_s": MARKER_TIME_S})
 
 
-def replay_reports(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 1800) -> DataFrame:
+def replay_reports(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 1800,
+                   exact_lateness: bool = True) -> DataFrame:
     """Land the position reports in receive order below ``folder`` and stream them."""
-    land_reports(spark, tables_dir, folder, slice_seconds)
+    land_reports(spark, tables_dir, folder, slice_seconds, exact_lateness)
     return read_replay(spark, folder, REPORT_SCHEMA)
 
 
-def _run(spark: SparkSession, tables_dir: str, name: str, build, mode: str = "append") -> DataFrame:
+def _run(spark: SparkSession, tables_dir: str, name: str, build, mode: str = "append",
+         exact_lateness: bool = True) -> DataFrame:
     base = work_dir(spark, name)
-    stream = build(replay_reports(spark, tables_dir, f"{base}/input"))
+    stream = build(replay_reports(spark, tables_dir, f"{base}/input", exact_lateness=exact_lateness))
     run_available(stream, f"{base}/output", f"{base}/checkpoint", mode)
     return spark.read.parquet(f"{base}/output")
 
 
 def stream_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speed fines from the live report stream."""
-    return _run(spark, tables_dir, "stream_speed_fines", ops.stream_speed_fines)
+    return _run(spark, tables_dir, "stream_speed_fines", ops.stream_speed_fines, exact_lateness=False)
 
 
 def stream_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +77,7 @@ def stream_segment_minute_stats(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_dedup_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-sent copies removed from the report stream."""
-    return _run(spark, tables_dir, "stream_dedup_reports", ops.stream_dedup_reports)
+    return _run(spark, tables_dir, "stream_dedup_reports", ops.stream_dedup_reports, exact_lateness=False)
 
 
 def stream_vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +172,8 @@ FROM r
 
 def stream_zone_running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live running zone totals, one update per zone report in arrival order."""
-    return _run(spark, tables_dir, "stream_zone_running_stats", state.stream_zone_running_stats)
+    return _run(spark, tables_dir, "stream_zone_running_stats", state.stream_zone_running_stats,
+                exact_lateness=False)
 
 
 STREAM_AVG_SPEED_FINES_SQL = "WITH" + _CLOCK_CTE + """, z AS (
