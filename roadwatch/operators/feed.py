@@ -1,8 +1,8 @@
 """Ingest of landed CSV feed files.
 
 Every line is validated, including fields that no alert reads, and a file with
-one malformed line is rejected whole, as the original job failed on such a
-file.  Validation is a column expression on each line; the set of rejected
+one malformed line is rejected whole: a partly valid file points at a broken
+collector, so none of its reports are trusted.  Validation is a column expression on each line; the set of rejected
 files is a grouped aggregate (partial per task, so a huge file costs one row
 per task), and accepted lines are found with an anti-join against that set,
 which adaptive execution broadcasts when it is measured small and otherwise

@@ -1,4 +1,4 @@
-"""Alert semantics on small hand-built inputs, including the original sample files' cases."""
+"""Alert semantics on small hand-built inputs: speeding, zone passes, stops and crashes."""
 
 from __future__ import annotations
 
