@@ -1,4 +1,4 @@
-"""Small hand-built inputs for the tests."""
+"""Small hand-built inputs for the tests; all reports are made up for the tests."""
 
 from __future__ import annotations
 

@@ -6,6 +6,7 @@ import pytest
 
 from roadwatch.operators import feed
 
+# Feed lines made up for the test; those in BAD are deliberately malformed.
 GOOD = [
     "0,1,2,3,1,0,4,5",
     "0,1,2,3,1,0,4,5\r",
