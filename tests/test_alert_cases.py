@@ -152,3 +152,11 @@ def test_hot_key_gives_same_running_totals_as_a_plain_fold(spark):
         segs.add(r[6])
         expected.append((n, s, ",".join(str(x) for x in sorted(segs)), 0, r[0]))
     assert got == sorted(expected)
+
+
+def test_stop_episodes_with_positions_interleaved_in_one_second(spark):
+    # Two unrelated stopped vehicles share the placeholder id and report in the same seconds.
+    data = (stop([0], vid=0, pos=100) + stop([0, 10], vid=0, pos=200) + stop([20], vid=0, pos=100)
+            + stop([20, 40], vid=0, pos=300))
+    got = rows(episodes.stop_episodes(reports(spark, data)), "pos", "time1", "time2", "n_reports")
+    assert got == Counter({(100, 0, 0, 1): 1, (200, 0, 10, 2): 1, (100, 20, 20, 1): 1, (300, 20, 40, 2): 1})
