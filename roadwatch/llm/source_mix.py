@@ -131,3 +131,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passe
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the mix takes of every document: doc_id, size, source_size, target, taken."""
     return mix_sources(read_documents(spark, tables_dir))[1]
+
+
+def repeat_to_mix(docs: DataFrame) -> DataFrame:
+    """The documents of the mix, each as many times as the mix passes through it.
+
+    Where the mix of a source ends inside a document, that document is whole.
+    """
+    mixed = mix_sources(docs)[1].where("taken > 0")
+    copies = mixed.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max(F.ceil(F.col("taken") / F.col("size"))).alias("copies"))
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns))
