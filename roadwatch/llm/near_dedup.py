@@ -11,9 +11,9 @@ everything reachable over links.
    components are formed from the links found.
 3. In buckets that still hold several components, the nodes outside the first
    node's component are compared with all nodes of other components, block by
-   block, on their minima; the pairs that could be links are compared in full.
+   block: on their minima first, and in full where these leave it open.
 
-So no pair inside a component is ever formed, however large the group.
+Rows are only made for links, never for all pairs of a group.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ SIMILAR_PERCENT = 75
 ROWS, BANDS = 6, 72
 # Estimates from the minima stray by 0.021 at the threshold; this is over four times as much below it.
 MIN_ESTIMATE = 0.66
-BLOCK_NODES = 128
+BLOCK_NODES = 64
 
 _RANDOM = np.random.default_rng(75)
 _FACTORS = _RANDOM.integers(0, 1 << 32, ROWS * BANDS, dtype=np.uint32) | np.uint32(1)
@@ -93,35 +93,40 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([block["doc_id"], sets], ["node", "shingles"])
 
 
+def linked(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets are similar enough."""
+    if min(len(a), len(b)) * 100 < SIMILAR_PERCENT * max(len(a), len(b)):
+        return False
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= SIMILAR_PERCENT * (len(a) + len(b) - shared)
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        linked = []
-        for a, b in zip(batch["a_set"], batch["b_set"]):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            if min(len(a), len(b)) * 100 < SIMILAR_PERCENT * max(len(a), len(b)):
-                linked.append(False)
-                continue
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            linked.append(100 * shared >= SIMILAR_PERCENT * (len(a) + len(b) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        found = [linked(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64))
+                 for a, b in zip(batch["a_set"], batch["b_set"])]
+        yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of nodes from two blocks of a bucket that could be links.
+    """Links between two blocks of a bucket.
 
-    A pair that shares several buckets is reported for the first of them.
+    A pair that shares several buckets is compared in the first of them.
     """
     for batch in batches:
-        for row in batch.to_pylist():
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
             ours, theirs = row["ours"], row["theirs"]
             x, y = (np.frombuffer(b"".join(n["minima"] for n in side), np.uint8).reshape(-1, ROWS * BANDS) for side in (ours, theirs))
-            p, q = (np.array([n["component"] for n in side]) for side in (ours, theirs))
+            components = np.array([n["component"] for n in theirs])
+            sets = [np.frombuffer(n["shingles"], np.uint64) for n in theirs]
             found = []
-            for i, node in enumerate(ours):
-                same = x[i] == y
-                close = np.flatnonzero((same.mean(axis=1) >= MIN_ESTIMATE) & (q != p[i]))
+            for node, minima in zip(ours, x):
+                same = minima == y
+                close = np.flatnonzero((same.mean(axis=1) >= MIN_ESTIMATE) & (components != node["component"]))
                 first = same[close].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
-                found += [(node["node"], theirs[j]["node"]) for j in close[first == row["band"]]]
+                own = np.frombuffer(node["shingles"], np.uint64)
+                found += [(node["node"], theirs[j]["node"]) for j in close[first == row["band"]] if linked(own, sets[j])]
             if found:
                 a, b = zip(*found)
                 yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -138,7 +143,7 @@ def _blocks(nodes: DataFrame, name: str) -> DataFrame:
     """Pack each bucket's nodes into lists of about ``BLOCK_NODES``."""
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK_NODES))
     return (nodes.groupBy("bucket", "band", block.alias("block"))
-            .agg(F.collect_list(F.struct("node", "component", "minima")).alias(name)).drop("block"))
+            .agg(F.collect_list(F.struct("node", "component", "minima", "shingles")).alias(name)).drop("block"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -178,10 +183,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                   F.max(F.when(F.col("node") == F.col("first"), F.col("component"))).alias("main"))
              .where("least != most").select("bucket", "main"))
     minima = sketches.select(F.col("doc_id").alias("node"), "minima").dropDuplicates(["node"])
-    unsettled = stored(labelled.select("bucket", "band", "node", "component", "size").join(mixed, "bucket").join(minima, "node"), "unsettled")
-    pairs = (_blocks(unsettled.where("component != main"), "ours").join(_blocks(unsettled, "theirs"), ["bucket", "band"])
-             .mapInArrow(_compare_blocks, "a long, b long"))
-    more = stored(_links(pairs, sets), "links")
+    unsettled = stored(labelled.select("bucket", "band", "node", "component", "size").join(mixed, "bucket")
+                       .join(minima, "node").join(sets.dropDuplicates(["node"]), "node"), "unsettled")
+    more = stored(_blocks(unsettled.where("component != main"), "ours").join(_blocks(unsettled, "theirs"), ["bucket", "band"])
+                  .mapInArrow(_compare_blocks, "a long, b long"), "links")
     components = connected_components(links.unionAll(more))
 
     return (known.join(components, "node", "left")
