@@ -100,19 +100,17 @@ def avg_speed_fines(reports: DataFrame, zone: tuple[int, int] = ZONE, limit: int
     stats = zone_running_stats(reports, zone)
     avg = F.expr("spd_sum div n")
     qualifying = stats.where((F.col("bits") == full_zone_mask(lo, hi)) & (avg >= limit))
-    # Per (vehicle, second) the last qualifying update (greatest n).  time1 is
-    # the vehicle's first zone time on every update and time2 the report's
-    # own time, so only the average varies; it rides in the low half of a
-    # packed long whose maximum picks the greatest n, keeping the aggregate a
-    # hash aggregate.
+    # Per (vehicle, second) the last qualifying update.  time1 is the vehicle's
+    # first zone time on every update and time2 the report's own time, so only
+    # the average varies.
     ticks = qualifying.groupBy(*K, "time_s").agg(
-        F.min("time1").alias("time1"), F.max(_pack(F.col("n"), avg)).alias("last"))
+        F.min("time1").alias("time1"), F.max_by(avg.cast("int"), "n").alias("last"))
     sessions = gap_sessions(ticks, K, "time_s", gap_s)
     # Per session the update with the greatest time2: the last second's.
     fines = sessions.groupBy(*K, "session").agg(
         F.min("time1").alias("time1"), F.max("time_s").alias("time2"),
-        F.max(_pack(F.col("time_s"), _unpack_low(F.col("last")))).alias("last"))
-    return fines.select("time1", "time2", *K, _unpack_low(F.col("last")).alias("avg_spd"))
+        F.max_by("last", "time_s").alias("avg_spd"))
+    return fines.select("time1", "time2", *K, "avg_spd")
 
 
 def _pack(high, low):

@@ -28,14 +28,11 @@ def test_repeated_reports_are_fined_twice(spark):
     assert ops.speed_fines(df).count() == 2
 
 
-def test_two_vehicles_cross_the_zone(spark):
-    # A vehicle rising through the zone and one falling through it, 30 s apart.
-    up = zone_trip(range(90, 331, 30), [142, 164, 169, 171, 163, 165, 167, 168, 170],
-                   segs=(52, 52, 53, 53, 54, 54, 55, 55, 56), vid=1, xway=0, direction=0)
-    down = zone_trip(range(94, 335, 30), [42, 71, 61, 68, 68, 56, 67, 72, 60],
-                     segs=(56, 56, 55, 55, 54, 54, 53, 53, 52), vid=292, xway=1, direction=1)
-    df = reports(spark, up + down)
-    expected = Counter({(90, 330, 1, 0, 0, 164): 1, (94, 334, 292, 1, 1, 62): 1})
+def test_both_directions_of_the_zone(spark):
+    rising = zone_trip(range(200, 301, 25), [80, 75, 90, 85, 70], vid=21, xway=5)
+    falling = zone_trip(range(500, 626, 25), [60, 65, 70, 55, 58, 62], segs=(56, 55, 54, 54, 53, 52), vid=22, xway=6, direction=1)
+    df = reports(spark, rising + falling)
+    expected = Counter({(200, 300, 21, 5, 0, 80): 1, (500, 625, 22, 6, 1, 61): 1})
     cols = ("time1", "time2", "vid", "xway", "dir", "avg_spd")
     assert rows(ops.avg_speed_fines(df), *cols) == expected
     assert rows(ops.trip_speed_fines(df), *cols) == expected
@@ -93,14 +90,11 @@ def test_stop_cases(spark, name, data, expected):
     assert rows(ops.accidents(reports(spark, data)), "time1", "time2") == Counter(expected)
 
 
-def test_crash_sample(spark):
-    # Vehicle 1's first stop has another direction, vehicle 2 drives off, vehicle 3 stands still.
-    data = ([(0, 1, 0, 0, 1, 1, 55, 20000)] + stop([30, 60, 90], vid=1, pos=20000, seg=55)
-            + stop([0, 30], vid=2, pos=20001, seg=55) + [(60, 2, 30, 0, 1, 0, 55, 20400)]
-            + stop([0, 30, 60, 90, 120, 150], vid=3, pos=20005, seg=55))
-    got = rows(ops.accidents(reports(spark, data)), "time1", "time2", "vid", "xway", "seg", "dir", "pos")
-    assert got == Counter({(0, 90, 3, 0, 55, 0, 20005): 1, (30, 120, 3, 0, 55, 0, 20005): 1,
-                           (60, 150, 3, 0, 55, 0, 20005): 1})
+def test_only_the_vehicle_that_stays_has_an_accident(spark):
+    waits = stop([10, 40, 70], vid=11, pos=42300, seg=8, xway=4, direction=1) + [(100, 11, 45, 4, 1, 1, 8, 42250)]
+    stays = stop([10, 40, 70, 100, 130], vid=12, pos=42777, seg=8, xway=4, direction=1)
+    got = rows(ops.accidents(reports(spark, waits + stays)), "time1", "time2", "vid", "xway", "seg", "dir", "pos")
+    assert got == Counter({(10, 100, 12, 4, 8, 1, 42777): 1, (40, 130, 12, 4, 8, 1, 42777): 1})
 
 
 def test_accident_takes_segment_of_latest_report(spark):
