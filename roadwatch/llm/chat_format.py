@@ -72,9 +72,10 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         higher = (path.join(jump.where("up IS NOT NULL").select("node", "up"), "node")
                   .select("leaf", F.col("up").alias("node"), (F.col("height") + 2 ** k).alias("height")))
         path = stored(path.unionByName(higher), "paths")
+    # Depths come before the join, so that texts are not sorted for them.
     depth = F.row_number().over(Window.partitionBy("leaf").orderBy(F.desc("height"))) - 1
-    return (path.join(rows, "node").withColumn("depth", depth)
-            .select("tree_id", F.col("leaf.node_id").alias("leaf_id"), "depth", "role", "text"))
+    placed = path.select("node", F.col("leaf.node_id").alias("leaf_id"), depth.alias("depth"))
+    return placed.join(rows, "node").select("tree_id", "leaf_id", "depth", "role", "text")
 
 
 def format_chats(messages: DataFrame, branches: int = 1, learn_role: str = "assistant") -> DataFrame:
