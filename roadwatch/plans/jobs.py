@@ -11,6 +11,7 @@ from roadwatch.plans import feed as feed_plans
 from roadwatch.schema import ACCIDENTS_NAME, AVG_SPEED_FINES_NAME, SPEED_FINES_NAME
 from roadwatch.session import ensure_checkpoint_dir, work_dir
 from roadwatch.sources.sinks import write_csv
+from roadwatch.sources.tables import read_feed_lines
 
 
 def output_path(output_dir: str, name: str) -> str:
@@ -32,18 +33,22 @@ def read_alert_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def run_alert_job(spark: SparkSession, feed_lines_path: str, output_dir: str,
-                  staging_dir: str | None = None, single_file: bool = True) -> DataFrame:
-    """Ingest a feed-lines table and write the three alert outputs into ``output_dir``.
+def run_alert_job(lines: DataFrame, output_dir: str, staging_dir: str | None = None,
+                  single_file: bool = True) -> DataFrame:
+    """Ingest feed lines and write the three alert outputs into ``output_dir``.
+
+    ``lines`` is a feed-lines table or what ``read_feed_files`` gives for a
+    folder of CSV text files.
 
     Accepted reports are first written as a typed table under
     ``staging_dir`` (a fresh folder below the checkpoint root by default);
     the three alerts read that table, so the parse runs once and a lost
     executor never re-runs it.
     """
+    spark = lines.sparkSession
     staging = staging_dir or work_dir(spark, "alert_job_staging")
     ensure_checkpoint_dir(spark)
-    feed.ingest(spark.read.parquet(feed_lines_path), f"{staging}/reports", f"{staging}/quarantine")
+    feed.ingest(lines, f"{staging}/reports", f"{staging}/quarantine")
     reports = spark.read.parquet(f"{staging}/reports")
     write_alerts(reports, output_dir, single_file)
     return read_alert_outputs(spark, output_dir)
@@ -52,8 +57,7 @@ def run_alert_job(spark: SparkSession, feed_lines_path: str, output_dir: str,
 def alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole alert job over the landed feed lines of a data folder."""
     base = work_dir(spark, "alert_job")
-    return run_alert_job(spark, f"{tables_dir.rstrip('/')}/feed_lines.parquet", f"{base}/output",
-                         f"{base}/staging")
+    return run_alert_job(read_feed_lines(spark, tables_dir), f"{base}/output", f"{base}/staging")
 
 
 def _strip_trailing_semicolon(sql: str) -> str:

@@ -7,7 +7,7 @@ Catalyst so they reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 POSITION_REPORTS = "position_reports"
 FEED_LINES = "feed_lines"
@@ -33,6 +33,17 @@ def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEED_LINES)
 
 
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all text files below a folder, in the layout of the feed lines table.
+
+    Lines end at a line feed only.  Large files are read by several tasks, so
+    ``line_no`` is null.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    return lines.select(F.col("_metadata.file_path").alias("file"), F.lit(None).cast("int").alias("line_no"),
+                        F.col("value").alias("line"))
+
+
 def read_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operator text lines: line_id, source, recv_ts, value."""
     return read_table(spark, tables_dir, TEXT_LINES)

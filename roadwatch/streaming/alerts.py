@@ -77,11 +77,13 @@ def stream_segment_minute_stats(reports: DataFrame) -> DataFrame:
                       "n_reports", "n_vehicles", "avg_spd")
 
 
-def stream_dedup_reports(reports: DataFrame, delay: str = "1 minute") -> DataFrame:
-    """Each distinct report once.  Copies share their receive time, which bounds the state."""
-    cols = [c for c in reports.columns]
-    return (reports.where(is_report()).withWatermark("recv_ts", delay)
-            .dropDuplicates(cols))
+def stream_dedup_reports(reports: DataFrame) -> DataFrame:
+    """Each distinct report once, however late or out of order it arrives.
+
+    Every distinct report stays in the state, spread over all tasks by its
+    hash; for long streams use the RocksDB state store, which keeps it on disk.
+    """
+    return reports.where(is_report()).dropDuplicates(reports.columns)
 
 
 def _sessions(reports: DataFrame, gap_s: int, pred: Column | None, aggs) -> DataFrame:

@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from roadwatch.plans import alerts, feed, jobs, quality, traffic, words
+from roadwatch.plans import alerts, feed, jobs, quality, reviews, traffic, words
 from tests.compare import assert_same
 
-MODULES = (alerts, feed, jobs, quality, traffic, words)
+MODULES = (alerts, feed, jobs, quality, reviews, traffic, words)
 
 
 def _jobs():
@@ -37,14 +37,14 @@ def test_small_tables(spark, small_dir, fn, sql):
 
 @pytest.mark.parametrize("fn,sql", [p for p in JOBS if p.id in {
     "avg_speed_fines", "trip_speed_fines", "accidents", "zone_running_stats", "late_reports",
-    "running_word_count", "stop_episodes", "vehicle_trips", "parse_report_lines", "segment_speed_percentiles"}])
+    "zone_pass_speeds", "vehicle_id_overlaps", "accident_warnings", "running_word_count", "stop_episodes", "vehicle_trips", "parse_report_lines", "segment_speed_percentiles"}])
 def test_medium_tables(spark, medium_dir, fn, sql):
     assert_same(fn(spark, medium_dir), medium_dir, sql)
 
 
 @pytest.mark.parametrize("fn,sql", [p for p in JOBS if p.id in {
     "avg_speed_fines", "zone_running_stats", "late_reports", "conflicting_reports", "duplicate_reports",
-    "report_quality_profile", "accidents", "stop_episodes", "line_token_counts", "word_count"}])
+    "report_quality_profile", "zone_pass_speeds", "vehicle_id_overlaps", "accident_warnings", "accidents", "stop_episodes", "line_token_counts", "word_count"}])
 def test_odd_tables(spark, data_root, fn, sql):
     """The odd tables hold nulls, repeated rows and repeated keys."""
     odd = f"{data_root}/odd"

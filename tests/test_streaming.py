@@ -107,3 +107,13 @@ def test_arrival_slices_give_per_report_lateness(spark):
     land_replay(arrival_slices(df), f"{base}/in", SLICE_COL, marker=MARKER, settle=True)
     run_available(ops.stream_accidents(read_replay(spark, f"{base}/in", REPORT_SCHEMA)), f"{base}/out", f"{base}/cp")
     assert spark.read.parquet(f"{base}/out").count() == 0
+
+
+def test_dedup_keeps_reports_that_arrive_out_of_order(spark):
+    early, late = ((t, 4, 50, 0, 1, 0, 10, 52800, recv) for t, recv in ((10, 20), (4000, 5000)))
+    folder = work_dir(spark, "dedup-test")
+    for rows in ([late, late], [early], [early, late]):
+        reports(spark, rows).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    stream = spark.readStream.schema(REPORT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in")
+    run_available(ops.stream_dedup_reports(stream), f"{folder}/out", f"{folder}/cp")
+    assert _rows(spark.read.parquet(f"{folder}/out"), "time_s") == Counter({(10,): 1, (4000,): 1})
