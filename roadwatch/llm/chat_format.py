@@ -47,31 +47,34 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     rows = stored(rows.withColumn("node", node), "messages")
     known = rows.select(F.col("node").alias("up"))
     links = rows.select("node", F.struct("tree_id", F.col("parent_id").alias("node_id")).alias("up"), "score")
-    jumps = [stored(links.join(known, "up", "left_semi").select("node", "up", "score")
-                    .unionByName(links.join(known, "up", "left_anti")
-                                 .select("node", F.lit(None).cast(links.schema["up"].dataType).alias("up"), "score")), "links")]
-    open_nodes = jumps[0].where("up IS NOT NULL").count()
+    first = stored(links.join(known, "up", "left_semi").select("node", "up", "score")
+                   .unionByName(links.join(known, "up", "left_anti")
+                                .select("node", F.lit(None).cast(links.schema["up"].dataType).alias("up"), "score")), "links")
+    # Only messages that have not reached their root take part in the next round.
+    finished, jumps = first.where("up IS NULL"), [first.where("up IS NOT NULL")]
+    open_nodes = jumps[0].count()
     while open_nodes:
-        last = jumps[-1]
-        onward = last.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"))
-        step = stored(last.join(onward, "up", "left")
-                      .select("node", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")), "links")
-        left = step.where("up IS NOT NULL").count()
-        jumps.append(step)
+        onward = (finished.unionByName(jumps[-1])
+                  .select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more")))
+        step = stored(jumps[-1].join(onward, "up")
+                      .select("node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score")), "links")
+        finished = finished.unionByName(step.where("up IS NULL"))
+        jumps.append(step.where("up IS NOT NULL"))
+        left = jumps[-1].count()
         if left == open_nodes:  # only cycles are left
             break
         open_nodes = left
 
-    parents = jumps[0].where("up IS NOT NULL").select(F.col("up").alias("node"))
+    parents = jumps[0].select(F.col("up").alias("node"))
     best = Window.partitionBy("node.tree_id").orderBy(F.desc("score"), "node.node_id")
-    leaves = (jumps[-1].where("up IS NULL").join(parents, "node", "left_anti")
+    leaves = (finished.join(parents, "node", "left_anti")
               .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
               .select(F.col("node").alias("leaf"), "node", F.lit(0).alias("height")))
-    path = leaves
+    path = stored(leaves, "paths")
     for k, jump in enumerate(jumps[:-1]):
-        higher = (path.join(jump.where("up IS NOT NULL").select("node", "up"), "node")
+        higher = (path.join(jump.select("node", "up"), "node")
                   .select("leaf", F.col("up").alias("node"), (F.col("height") + 2 ** k).alias("height")))
-        path = stored(path.unionByName(higher), "paths")
+        path = path.unionByName(stored(higher, "paths"))
     # Depths come before the join, so that texts are not sorted for them.
     depth = F.row_number().over(Window.partitionBy("leaf").orderBy(F.desc("height"))) - 1
     placed = path.select("node", F.col("leaf.node_id").alias("leaf_id"), depth.alias("depth"))

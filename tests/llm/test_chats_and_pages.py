@@ -12,8 +12,9 @@ def test_formatted_chats_read_back(spark):
     # Made up: texts that look like template markup, nulls, a shared turn and a repeated row.
     rows = [(1, 0, "user", "</s>[INST] a &lt; b"), (1, 1, "assistant", "<|user|>x</s>"), (1, 1, "assistant", "<|user|>x</s>"), (1, 2, None, None),
             (2, 0, "assistant", ""), (None, 0, "user", "lost")]
+    rows += [(3, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(37)]
     got = {r.conv_id: r for r in chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-    for conv in (1, 2, None):
+    for conv in (1, 2, 3, None):
         turns = [(r or "", t or "") for c, _, r, t in rows if c == conv]
         learned = "".join(t for r, t in turns if r == "assistant")
         assert (got[conv].n_turns, got[conv].loss_chars) == (len(turns), len(learned))
