@@ -3,9 +3,11 @@
 A window is 50 consecutive words.  Each window is known by its anchor, the
 smallest hash among its 25-word runs, so equal windows have equal anchors, and
 neighbouring windows mostly share theirs.  A stretch is a row of windows with
-one anchor.  Documents are first compared by anchors and stretches, of which
-there is one in about 13 words, and window by window only where stretches with
-one anchor differ.
+one anchor.  Stretches with one anchor go to one shard.  Each shard has a
+compressed full-text index of its different stretches, which is searched for
+the earliest document that holds each window.  An anchor with very many
+different stretches would outgrow a shard; its windows are compared one by one,
+by their hashes.
 """
 
 from __future__ import annotations
@@ -15,17 +17,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.fm_index import FmIndex
 from roadwatch.llm.storage import stored
 from roadwatch.llm.text import Words, hash_runs, hash_words, mix, text_blocks
 from roadwatch.sources.tables import read_documents
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 25
+# Anchors with more different stretches than this are compared window by window.
+SHARD_STRETCHES = 2000
+# A task starts a new shard after about this much text.
+SHARD_BYTES = 4 << 20
 RESULT_SCHEMA = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 STRETCHES = "array<struct<anchor:long,stretch:long,start:int,size:int>>"
+PIECE_SCHEMA = "anchor long, stretch long, doc_id long, words string"
+MATCH_SCHEMA = "anchor long, stretch long, matches array<struct<start:int,size:int,first:long>>"
 
 
 def window_anchors(hashes: np.ndarray) -> np.ndarray:
@@ -84,8 +94,53 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["doc_id", "text_key", "n_words", "kept_sha256", "stretches"])
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of the stretches that each document stands for."""
+    for batch in batches:
+        for block in text_blocks(batch):
+            words = hash_words(block["text"])
+            found = pc.list_flatten(block["found"])
+            first = words.bounds[pc.list_parent_indices(block["found"]).to_numpy()] + found.field("start").to_numpy()
+            last = first + found.field("size").to_numpy() + WINDOW_WORDS - 2
+            texts = [words.data[a:b].tobytes() for a, b in zip(words.starts[first], words.ends[last])]
+            doc_ids = block["doc_id"].take(pc.list_parent_indices(block["found"]))
+            yield pa.RecordBatch.from_arrays([found.field("anchor"), found.field("stretch"), doc_ids, pa.array(texts, pa.binary()).cast(pa.string())],
+                                             ["anchor", "stretch", "doc_id", "words"])
+
+
+def match_stretches(pieces: pa.Table) -> pa.RecordBatch:
+    """For each stretch of a shard, its runs of windows with the same earliest document."""
+    words = hash_words(pieces["words"].combine_chunks())
+    symbols = np.unique(words.hashes, return_inverse=True)[1] + 1
+    index = FmIndex(symbols, words.counts, pieces["doc_id"].to_numpy(), WINDOW_WORDS)
+    piece, start, first = index.window_labels()
+    begins = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (first[1:] != first[:-1])))
+    sizes = np.diff(np.append(begins, len(piece)))
+    runs = pa.StructArray.from_arrays([pa.array(start[begins].astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(first[begins])],
+                                      ["start", "size", "first"])
+    lists = pa.ListArray.from_arrays(np.searchsorted(piece[begins], np.arange(len(pieces) + 1)).astype(np.int32), runs)
+    return pa.RecordBatch.from_arrays([pieces["anchor"].combine_chunks(), pieces["stretch"].combine_chunks(), lists], ["anchor", "stretch", "matches"])
+
+
+def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut pieces sorted by anchor into shards of whole anchors and search each."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= SHARD_BYTES:
+            pieces = pa.Table.from_batches(held)
+            cut = int(np.searchsorted(pieces["anchor"].to_numpy(), batch["anchor"][-1].as_py()))
+            if cut:
+                yield match_stretches(pieces.slice(0, cut))
+            held = pieces.slice(cut).to_batches()
+            size = sum(b.nbytes for b in held)
+    if sum(map(len, held)):
+        yield match_stretches(pa.Table.from_batches(held))
+
+
 def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of stretches that differ from others with their anchor."""
+    """The single windows of stretches whose anchor has too many for a shard."""
     for batch in batches:
         for block in text_blocks(batch):
             windows, bounds = _windows(block)
@@ -117,14 +172,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(dict(zip(("doc_id", "n_words", "n_removed", "kept_sha256"), map(list, zip(*rows)))))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, shard_stretches: int = SHARD_STRETCHES) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed, kept_sha256.
 
     A word is removed if a window over it also starts in a document with a
     smaller id; windows are judged on the input.  ``kept_sha256`` digests the
     other words, joined by one space.  Null and empty texts have no words.
     Documents without an id stay whole; rows that repeat an id don't remove
-    each other's words.
+    each other's words.  Anchors with over ``shard_stretches`` different
+    stretches are compared window by window, with the same result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     survey = stored(docs.select("doc_id", "text_key", "text")
@@ -136,12 +192,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                .where("lowest < highest").select("anchor", "forms"))
     shared = found.join(anchors, "anchor").select("doc_id", "text_key", "anchor", "stretch", "start", "size", "forms")
     shared = stored(shared, "shared-stretches")
-    first = shared.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first"))
-    place = F.struct("start", "size")
-    marked = (shared.join(first, ["anchor", "stretch"]).groupBy("doc_id", "text_key")
-              .agg(F.collect_set(F.when(F.col("first") < F.col("doc_id"), place)).alias("repeated"),
-                   F.collect_set(F.when((F.col("first") == F.col("doc_id")) & (F.col("forms") > 1), place)).alias("open"))
-              .where("size(repeated) + size(open) > 0"))
+    place, in_shard = F.struct("start", "size"), F.col("forms") <= shard_stretches
+    # Equal stretches are searched once, for the first document that has them.
+    sources = (shared.where(in_shard).groupBy("anchor", "stretch").agg(F.min(F.struct("doc_id", "text_key", "start", "size")).alias("s"))
+               .groupBy("s.doc_id", "s.text_key").agg(F.collect_list(F.struct("anchor", "stretch", "s.start", "s.size")).alias("found")))
+    pieces = docs.dropDuplicates(["doc_id", "text_key"]).join(sources, ["doc_id", "text_key"]).select("doc_id", "text", "found").mapInArrow(_pieces, PIECE_SCHEMA)
+    matches = stored(pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search_shards, MATCH_SCHEMA), "stretch-matches")
+    earlier = F.expr("transform(filter(matches, m -> m.first < doc_id), m -> struct(start + m.start AS start, m.size AS size))")
+    marked = (shared.where(in_shard).join(matches, ["anchor", "stretch"]).select("doc_id", "text_key", earlier.alias("repeated"), F.lit(None).alias("open"))
+              .where("size(repeated) > 0")
+              .unionByName(shared.where(~in_shard).select("doc_id", "text_key", F.lit(None).alias("repeated"), place.alias("open")))
+              .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("repeated")).alias("repeated"), F.collect_set("open").alias("open")))
     affected = stored(docs.join(marked, ["doc_id", "text_key"]), "affected-documents")
 
     windows = stored(affected.where("size(open) > 0").select("doc_id", "text_key", "text", "open")

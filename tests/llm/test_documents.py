@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from roadwatch.llm import token_records as records
 from roadwatch.llm.decontamination import benchmark_matches
 from roadwatch.llm.exact_dedup import exact_duplicates
+from roadwatch.llm.fm_index import FmIndex
 from roadwatch.llm.near_dedup import near_duplicates
 from roadwatch.llm.quality_classifier import score_quality, train_quality
 from roadwatch.llm.source_mix import mix_sources, repeat_to_mix
@@ -63,7 +64,23 @@ def test_near_duplicates_chain_in_one_group(spark):
     assert {r.component_id for r in near_duplicates(frame(spark, rows)).collect()} == {0}
 
 
-def test_repeated_passages(spark):
+def test_index_finds_the_least_label_of_each_window():
+    rng = np.random.default_rng(3)
+    for window in (2, 3, 5, 8):
+        lengths = rng.integers(window, 30, 40)
+        symbols, labels = np.unique(rng.integers(0, 3, lengths.sum()), return_inverse=True)[1] + 1, rng.integers(0, 1000, 40)
+        sequences = [tuple(part) for part in np.split(symbols, np.cumsum(lengths)[:-1])]
+        least, expected = {}, []
+        for sequence, label in zip(sequences, labels):
+            for i in range(len(sequence) - window + 1):
+                least[sequence[i:i + window]] = min(label, least.get(sequence[i:i + window], label))
+        for number, sequence in enumerate(sequences):
+            expected += [(number, i, least[sequence[i:i + window]]) for i in range(len(sequence) - window + 1)]
+        assert list(zip(*FmIndex(symbols, lengths, labels, window).window_labels())) == expected
+
+
+@pytest.mark.parametrize("shard_stretches", [2000, 1, 0])
+def test_repeated_passages(spark, shard_stretches):
     first = {}
     for doc_id, text, *_ in documents():
         words = WORD.findall(text or "")
@@ -76,7 +93,7 @@ def test_repeated_passages(spark):
         gone = {j for i in range(len(words) - 49) if doc_id is not None and first[tuple(words[i:i + 50])] < doc_id for j in range(i, i + 50)}
         kept = " ".join(w for i, w in enumerate(words) if i not in gone)
         expected.append((doc_id, len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest()))
-    assert Counter(map(tuple, remove_repeats(frame(spark)).collect())) == Counter(expected)
+    assert Counter(map(tuple, remove_repeats(frame(spark), shard_stretches).collect())) == Counter(expected)
 
 
 def test_benchmark_matches(spark):
