@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadwatch.operators.scans import prefix_scan
 from roadwatch.plans import alerts as alert_plans
 from roadwatch.plans import feed as feed_plans
 from roadwatch.plans import quality as quality_plans
 from roadwatch.plans import words as word_plans
 from roadwatch.plans.jobs import output_path, read_alert_outputs
-from roadwatch.schema import ACCIDENTS_NAME, AVG_SPEED_FINES_NAME, REPORT_SCHEMA, SPEED_FINES_NAME
+from roadwatch.schema import ACCIDENTS_NAME, AVG_SPEED_FINES_NAME, REPORT_SCHEMA, SPEED_FINES_NAME, STREAM_SCHEMA
 from roadwatch.session import work_dir
-from roadwatch.sources.replay import SLICE_COL, arrival_slices, group_slices, land_replay, read_replay, time_slices
+from roadwatch.sources.replay import land_replay, read_replay
 from roadwatch.sources.tables import read_feed_lines, read_reports, read_text_lines
 from roadwatch.streaming import alerts as ops
 from roadwatch.streaming import state
@@ -29,40 +30,23 @@ from roadwatch.streaming.words import publish_counts, read_changes, read_counts,
 MARKER_TIME_S = 2_000_000_000 - ops.EVENT_TIME_SHIFT_S
 
 
-def land_reports(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 1800,
-                 exact_lateness: bool = True) -> int:
-    """Land the position reports below ``folder`` as an arrival-order replay with a closing marker.
-
-    With ``exact_lateness`` the slices are cut so that event-time lateness is
-    decided per report (see :func:`roadwatch.sources.replay.arrival_slices`);
-    jobs that do not drop late reports replay plain slices of receive time.
-    """
+def land_reports(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Land the position reports below ``folder`` in receive order, each with its clock, and a closing marker."""
     reports = read_reports(spark, tables_dir).select(*REPORT_SCHEMA.fieldNames())
-    if exact_lateness:
-        sliced = arrival_slices(reports, "recv_ts", "time_s", slice_seconds)
-        return land_replay(sliced, folder, SLICE_COL, marker={"time_s": MARKER_TIME_S}, settle=True)
-    return land_replay(reports, folder, time_slices(reports, "recv_ts", slice_seconds),
-                       marker={"time_s": MARKER_TIME_S})
-
+    clocked = prefix_scan(reports, "recv_ts", "time_s", "clock", "max").select(*STREAM_SCHEMA.fieldNames())
+    land_replay(clocked, folder, "recv_ts", marker={"time_s": MARKER_TIME_S})
 
-def replay_reports(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 1800,
-                   exact_lateness: bool = True) -> DataFrame:
-    """Land the position reports in receive order below ``folder`` and stream them."""
-    land_reports(spark, tables_dir, folder, slice_seconds, exact_lateness)
-    return read_replay(spark, folder, REPORT_SCHEMA)
 
-
-def _run(spark: SparkSession, tables_dir: str, name: str, build, mode: str = "append",
-         exact_lateness: bool = True) -> DataFrame:
+def _run(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
     base = work_dir(spark, name)
-    stream = build(replay_reports(spark, tables_dir, f"{base}/input", exact_lateness=exact_lateness))
-    run_available(stream, f"{base}/output", f"{base}/checkpoint", mode)
+    land_reports(spark, tables_dir, f"{base}/input")
+    run_available(build(read_replay(spark, f"{base}/input", STREAM_SCHEMA)), f"{base}/output", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/output")
 
 
 def stream_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speed fines from the live report stream."""
-    return _run(spark, tables_dir, "stream_speed_fines", ops.stream_speed_fines, exact_lateness=False)
+    return _run(spark, tables_dir, "stream_speed_fines", ops.stream_speed_fines)
 
 
 def stream_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +61,7 @@ def stream_segment_minute_stats(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_dedup_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-sent copies removed from the report stream."""
-    return _run(spark, tables_dir, "stream_dedup_reports", ops.stream_dedup_reports, exact_lateness=False)
+    return _run(spark, tables_dir, "stream_dedup_reports", lambda reports: ops.stream_dedup_reports(reports.drop("clock")))
 
 
 def stream_vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,8 +156,7 @@ FROM r
 
 def stream_zone_running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live running zone totals, one update per zone report in arrival order."""
-    return _run(spark, tables_dir, "stream_zone_running_stats", state.stream_zone_running_stats,
-                exact_lateness=False)
+    return _run(spark, tables_dir, "stream_zone_running_stats", state.stream_zone_running_stats)
 
 
 STREAM_AVG_SPEED_FINES_SQL = "WITH" + _CLOCK_CTE + """, z AS (
@@ -216,7 +199,7 @@ def stream_alert_job_run(spark: SparkSession, stream_input: str, output_dir: str
     """
     for name, op in ((SPEED_FINES_NAME, ops.stream_speed_fines), (AVG_SPEED_FINES_NAME, state.stream_avg_speed_fines),
                      (ACCIDENTS_NAME, ops.stream_accidents)):
-        stream = op(read_replay(spark, stream_input, REPORT_SCHEMA))
+        stream = op(read_replay(spark, stream_input, STREAM_SCHEMA))
         run_available(stream, output_path(output_dir, name), f"{checkpoint_dir}/{name}", "append",
                       fmt="csv", options={"header": "false"})
     return read_alert_outputs(spark, output_dir)
@@ -238,9 +221,9 @@ STREAM_ALERT_JOB_SQL = (
     + STREAM_ACCIDENTS_SQL.strip() + ")\n")
 
 
-def _replay_text(spark: SparkSession, tables_dir: str, folder: str, slice_seconds: int = 1800) -> DataFrame:
+def _replay_text(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
     lines = read_text_lines(spark, tables_dir)
-    land_replay(lines, folder, time_slices(lines, "recv_ts", slice_seconds))
+    land_replay(lines, folder, "recv_ts")
     return read_replay(spark, folder, lines.schema)
 
 
@@ -260,11 +243,11 @@ def stream_word_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_changes(spark, f"{base}/counts")
 
 
-def stream_parse_report_lines(spark: SparkSession, tables_dir: str, n_slices: int = 8) -> DataFrame:
+def stream_parse_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed files ingested as they land, whole files per micro-batch, with whole-file rejection."""
     base = work_dir(spark, "stream_parse_report_lines")
     lines = read_feed_lines(spark, tables_dir)
-    land_replay(lines, f"{base}/input", group_slices("file", n_slices))
+    land_replay(lines, f"{base}/input", "file")
     stream = read_replay(spark, f"{base}/input", lines.schema)
     ingest_stream(stream, f"{base}/reports", f"{base}/quarantine", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/reports").drop("batch_id")

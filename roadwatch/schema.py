@@ -25,6 +25,10 @@ REPORT_SCHEMA = T.StructType(
     + [T.StructField("recv_ts", T.TimestampType(), True)]
 )
 
+# Reports of a live stream also tell the greatest event time received before them,
+# by which each report is judged late or not; null for the first.
+STREAM_SCHEMA = T.StructType([*REPORT_SCHEMA.fields, T.StructField("clock", T.IntegerType(), True)])
+
 # Alert layouts; the order is the column order of the headerless CSV outputs.
 SPEED_FINE_COLUMNS = ("time_s", "vid", "xway", "seg", "dir", "spd")
 AVG_SPEED_FINE_COLUMNS = ("time1", "time2", "vid", "xway", "dir", "avg_spd")

@@ -1,157 +1,55 @@
 """Replay a stored table as a file stream in arrival order.
 
 Back-testing a streaming job needs the recorded rows delivered in the order
-they arrived.  The table is cut into slices of ``slice_seconds`` of arrival
-time, each slice is written as its own folder by one distributed write, and
-the files' modification times are set in slice order, which is the order in
-which Spark's file stream source picks them up.  Read with
-``maxFilesPerTrigger=1`` each micro-batch holds one slice.
-
-:func:`arrival_slices` cuts the slices so that Spark's per-micro-batch
-watermark gives the same decisions as a per-report clock would: besides the
-fixed slices, a new slice starts right before every late report whose
-decisions could otherwise differ.  Spark filters late rows with the watermark
-of the previous micro-batch and evicts state with the current one, so with
-``settle=True`` every slice is preceded by an empty micro-batch, which makes
-the two agree.
-
-Optionally a closing marker row is appended as the last slice: it carries an
-event time far past the data and nulls everywhere else, so event time moves on
-and windows still open at the end of the recording close, while no operator
-counts it (every report field is null).
+they arrived.  The table is range-partitioned by arrival, so every task writes
+one file that holds one stretch of arrivals, and the files' modification times
+are set in that order, which is the order in which Spark's file stream source
+picks them up.  The number of files grows with the table; the number of
+micro-batches does not.
+
+Optionally a closing marker row arrives last: it carries an event time far past
+the data and nulls everywhere else, so event time moves on and windows still
+open at the end of the recording close, while no operator counts it.
 """
 
 from __future__ import annotations
 
+import math
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
-
-from roadwatch.operators.scans import prefix_scan
-
-SLICE_COL = "_slice"
-
-
-def _list_slices(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    slices = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(SLICE_COL + "="):
-            slices.append((int(name.split("=", 1)[1]), status.getPath()))
-    return jvm, conf, fs, sorted(slices)
-
-
-def _add_settling_slices(spark: SparkSession, folder: str, schema: T.StructType) -> None:
-    """Put an empty slice (one file without rows) right before every slice of ``folder``."""
-    empty_dir = f"{folder}/_empty"
-    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(empty_dir)
-    jvm, conf, fs, slices = _list_slices(spark, folder)
-    empty = [f.getPath() for f in fs.listStatus(jvm.org.apache.hadoop.fs.Path(empty_dir))
-             if f.getPath().getName().endswith(".parquet")][0]
-    for number, path in slices:
-        target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{SLICE_COL}={number - 1}/empty.parquet")
-        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, empty, fs, target, False, conf)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(empty_dir), True)
+from pyspark.sql import DataFrame, SparkSession, types as T
 
+ROWS_PER_FILE = 1_000_000
+MICRO_BATCHES = 8
 
-def _set_slice_mtimes(spark: SparkSession, folder: str) -> int:
-    """Give the files of slice i a modification time i seconds after slice i-1; return slice count."""
-    _, _, fs, slices = _list_slices(spark, folder)
-    base_ms = int(time.time() * 1000) - 3_600_000
-    for i, (_, path) in enumerate(slices):
-        for f in fs.listStatus(path):
-            if f.isFile():
-                fs.setTimes(f.getPath(), base_ms + i * 1000, -1)
-    return len(slices)
 
-
-def time_slices(df: DataFrame, order_col: str, slice_seconds: int):
-    """Slice number of each row: ``slice_seconds``-wide steps of a timestamp or seconds column."""
-    micros = F.unix_micros(F.col(order_col)) if dict(df.dtypes)[order_col].startswith("timestamp") \
-        else F.col(order_col).cast("long") * 1_000_000
-    return F.floor(micros / F.lit(slice_seconds * 1_000_000)).cast("long")
-
-
-def group_slices(group_col: str, n_slices: int):
-    """Slice number that keeps every group of ``group_col`` whole, spread over ``n_slices``."""
-    return F.pmod(F.xxhash64(F.col(group_col)), F.lit(n_slices)).cast("long")
-
-
-def arrival_slices(df: DataFrame, recv_col: str = "recv_ts", time_col: str = "time_s",
-                   slice_seconds: int = 1800, window_step_s: int = 30, window_span_s: int = 120,
-                   session_thresholds: tuple[int, ...] = (31, 32)) -> DataFrame:
-    """``df`` with a slice number that replays it in arrival order with exact lateness.
-
-    A report's clock is the greatest event time among reports received
-    strictly before it; it is late when the clock is past its own time.
-    Spark's watermark only knows the greatest event time of earlier
-    micro-batches, which lies somewhere between the clock at the start of the
-    report's fixed slice and its own clock.  That matters only if a threshold
-    of the report lies in between: the end of a window holding it (a multiple
-    of ``window_step_s`` at most ``window_span_s`` after its time) or its time
-    plus one of ``session_thresholds``.  Such a report starts a slice of its
-    own, so the watermark equals its clock; other slices span
-    ``slice_seconds`` of arrival time.
-    """
-    recv_us = F.unix_micros(F.col(recv_col))
-    base = df.withColumn("_recv_us", recv_us).withColumn(
-        "_k", F.floor(F.col("_recv_us") / F.lit(slice_seconds * 1_000_000)).cast("long"))
-    clocked = prefix_scan(base, "_recv_us", time_col, "_clock", "max")
-    # Clock at the start of each fixed slice: greatest event time of all earlier slices.
-    starts = clocked.groupBy("_k").agg(F.max(time_col).alias("_kmax"))
-    starts = starts.select("_k", F.max("_kmax").over(
-        Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)).alias("_kclock"))
-    t, clock = F.col(time_col), F.col("_clock")
-    lo = F.greatest(F.coalesce(F.col("_kclock"), t), t)
-    hi = F.least(clock, t + window_span_s)
-    window_end_between = (hi > lo) & (F.floor(hi / window_step_s) > F.floor(lo / window_step_s))
-    session_between = F.lit(False)
-    for gap in session_thresholds:
-        session_between = session_between | (
-            (F.col("_kclock").isNull() | (F.col("_kclock") < t + gap)) & (t + gap <= clock))
-    cut = (clock > t) & (window_end_between | session_between)
-    flagged = clocked.join(starts, "_k").withColumn("_cut", F.coalesce(cut, F.lit(False)).cast("long"))
-    counted = prefix_scan(flagged, "_recv_us", "_cut", "_cuts", "sum", inclusive=True)
-    # Even numbers, so that a settling slice fits right before each.
-    return counted.withColumn(SLICE_COL, (F.col("_k") * F.lit(1 << 32) + F.col("_cuts")) * 2).select(
-        *df.columns, SLICE_COL)
+def _date_in_order(spark: SparkSession, folder: str) -> None:
+    """Give each file, by name, a modification time one second after the file before it, all in the past."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((f.getPath() for f in fs.listStatus(path) if f.getPath().getName().startswith("part-")),
+                   key=lambda p: int(p.getName().split("-")[1]))
+    start_ms = int(time.time() * 1000) - 1000 * (len(files) + 1)
+    for i, file in enumerate(files):
+        fs.setTimes(file, start_ms + 1000 * i, -1)
 
 
-def land_replay(df: DataFrame, folder: str, slices: Column | str, marker: dict | None = None,
-                settle: bool = False) -> int:
-    """Write ``df`` below ``folder``, one folder per slice number.
+def land_replay(df: DataFrame, folder: str, order_col: str, marker: dict | None = None) -> None:
+    """Write ``df`` to the new folder ``folder`` as files to be replayed in the order of ``order_col``.
 
-    ``slices`` is a column expression giving each row's slice number, or the
-    name of a column of ``df`` holding it (that column is not written as
-    data).  Slices are replayed in ascending number.  ``marker`` (column ->
-    value) adds a final one-row slice after all others; columns it does not
-    name are null.  With ``settle`` an empty slice precedes every slice;
-    slice numbers must then be even.  Returns the number of slices.
+    Rows that share a value of ``order_col`` share a file.  ``marker`` (column ->
+    value) adds a last file with one row; columns it does not name are null.
     """
-    spark = df.sparkSession
-    if isinstance(slices, str):
-        sliced = df.withColumnRenamed(slices, SLICE_COL) if slices != SLICE_COL else df
-        df = df.drop(slices)
-    else:
-        sliced = df.withColumn(SLICE_COL, slices)
-    sliced.repartition(SLICE_COL).write.mode("overwrite").partitionBy(SLICE_COL).parquet(folder)
+    n_files = max(MICRO_BATCHES, math.ceil(df.count() / ROWS_PER_FILE))
+    df.repartitionByRange(n_files, order_col).write.parquet(folder)
+    _date_in_order(df.sparkSession, folder)
     if marker is not None:
-        last = spark.read.parquet(folder).agg(F.max(SLICE_COL)).first()[0]
-        last = 0 if last is None else last
-        row = {f.name: marker.get(f.name) for f in df.schema.fields}
-        marker_df = spark.createDataFrame([row], schema=df.schema).withColumn(SLICE_COL, F.lit(last + 2))
-        marker_df.write.mode("append").partitionBy(SLICE_COL).parquet(folder)
-    if settle:
-        _add_settling_slices(spark, folder, df.schema)
-    return _set_slice_mtimes(spark, folder)
+        row = {name: marker.get(name) for name in df.columns}
+        df.sparkSession.createDataFrame([row], df.schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def read_replay(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the landed slices in order, ``files_per_batch`` slice files per micro-batch."""
-    full = T.StructType(list(schema.fields) + [T.StructField(SLICE_COL, T.LongType(), True)])
-    return (spark.readStream.schema(full).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder).drop(SLICE_COL))
+def read_replay(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Stream the landed files in order, in about ``MICRO_BATCHES`` micro-batches."""
+    n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max(1, math.ceil(n_files / MICRO_BATCHES)))
+            .parquet(folder))

@@ -6,10 +6,10 @@ are always taken from ``time_s``.  Predicates that drop reports are written to
 reference the event-time column, which keeps Catalyst from pushing them below
 the watermark: the watermark must see every report, moving or not.
 
-Lateness follows the watermark: fixed windows use no delay, so a report only
-misses the windows that a report received earlier has already passed; gap
-sessions allow one second, so reports exactly ``gap`` seconds apart are not
-split at a micro-batch boundary.
+Each report carries ``clock``, the greatest event time received before it.  It
+misses the windows that end by then, and starts or extends no session once the
+clock is a whole gap past it.  Lateness so depends on the reports alone, not on
+how they fall into micro-batches; watermarks only decide when state may close.
 """
 
 from __future__ import annotations
@@ -40,6 +40,17 @@ def pinned(pred: Column) -> Column:
     return F.when(F.col(EVENT_TIME).isNotNull(), pred).otherwise(F.lit(False))
 
 
+def before(end: Column) -> Column:
+    """Whether no report received earlier had reached the event time ``end``, in seconds."""
+    return F.coalesce(F.col("clock") < end, F.lit(True))
+
+
+def in_open_windows(timed: DataFrame, size_s: int, slide_s: int) -> DataFrame:
+    """One row per report and window ``w`` that was still open when the report came."""
+    windows = timed.withColumn("w", F.window(EVENT_TIME, f"{size_s} seconds", f"{slide_s} seconds"))
+    return windows.where(pinned(before(F.unix_seconds("w.end") - EVENT_TIME_SHIFT_S)))
+
+
 def is_report() -> Column:
     """False for the closing marker row of a replay, which has no vehicle."""
     return F.col("vid").isNotNull()
@@ -55,8 +66,7 @@ def stream_accidents(reports: DataFrame, size_s: int = STOP_WINDOW_S, slide_s: i
     """Accident rows, each emitted once when its window closes (append mode)."""
     timed = with_event_time(reports)
     stopped = timed.where(pinned((F.col("spd") == 0) & F.col("pos").isNotNull()))
-    window = F.window(EVENT_TIME, f"{size_s} seconds", f"{slide_s} seconds")
-    agg = stopped.groupBy(*K, window.alias("w")).agg(
+    agg = in_open_windows(stopped, size_s, slide_s).groupBy(*K, "w").agg(
         F.count(F.lit(1)).alias("n"), F.min("pos").alias("min_pos"), F.max("pos").alias("max_pos"),
         F.min("time_s").alias("time1"), F.max("time_s").alias("time2"),
         F.max(batch._pack_time_seg()).alias("last"))
@@ -68,11 +78,11 @@ def stream_accidents(reports: DataFrame, size_s: int = STOP_WINDOW_S, slide_s: i
 def stream_segment_minute_stats(reports: DataFrame) -> DataFrame:
     """Per-segment, per-minute statistics, emitted once when the minute closes."""
     timed = with_event_time(reports).where(pinned(is_report()))
-    agg = timed.groupBy("xway", "dir", "seg", F.window(EVENT_TIME, "60 seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_reports"),
-        F.size(F.collect_set("vid")).cast("long").alias("n_vehicles"),
-        F.avg("spd").alias("avg_spd"),
-        F.min("time_s").alias("_t"))
+    vehicles = in_open_windows(timed, 60, 60).groupBy("xway", "dir", "seg", "w", "vid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("spd").alias("spd_sum"), F.count("spd").alias("n_spd"), F.min("time_s").alias("t"))
+    agg = vehicles.groupBy("xway", "dir", "seg", "w").agg(
+        F.sum("n").alias("n_reports"), F.count(F.lit(1)).alias("n_vehicles"),
+        F.try_divide(F.sum("spd_sum").cast("double"), F.sum("n_spd")).alias("avg_spd"), F.min("t").alias("_t"))
     return agg.select("xway", "dir", "seg", F.expr("_t div 60").cast("int").alias("minute"),
                       "n_reports", "n_vehicles", "avg_spd")
 
@@ -87,8 +97,10 @@ def stream_dedup_reports(reports: DataFrame) -> DataFrame:
 
 
 def _sessions(reports: DataFrame, gap_s: int, pred: Column | None, aggs) -> DataFrame:
-    timed = with_event_time(reports, "1 second")
-    keep = is_report() if pred is None else (is_report() & pred)
+    # The delay keeps a session open while a report that is not late can still join it.
+    timed = with_event_time(reports, f"{gap_s} seconds")
+    keep = is_report() & before(F.col("time_s") + gap_s)
+    keep = keep if pred is None else keep & pred
     session = F.session_window(EVENT_TIME, f"{gap_s} seconds")
     return timed.where(pinned(keep)).groupBy(*K, session.alias("s")).agg(*aggs)
 

@@ -6,17 +6,15 @@ analytic windows are not allowed on streams, so each vehicle's totals live in
 a small keyed state (count, speed sum, segment bits, least and greatest time)
 updated by a vectorised pandas function per micro-batch.
 
-Average-speed fines add sessions of qualifying updates.  The event-time clock
-(the greatest event time seen in earlier micro-batches, taken from every
-report) is read from the watermark.  A report at least ``gap`` seconds behind
-the clock still enters the totals but its own update is not a candidate; a
-session is final once the clock is ``2 * gap`` past its last update, because
-any later report that could still join it would be late.  An event-time
-timeout fires at that point, so sessions close even when the vehicle sends
-nothing more.
-
-The watermark delay is the lateness up to which reports still enter the
-totals (``lateness_s``); Spark drops reports that are later than that.
+Average-speed fines add sessions of qualifying updates.  A report at least
+``gap`` seconds behind its ``clock`` still enters the totals, but its own update
+is not a candidate; a session is final once the clock is ``2 * gap`` past its
+last update, because any later report that could still join it would be late.
+An event-time timeout fires at that point, so sessions close even when the
+vehicle sends nothing more.
+
+Event time is here the clock after each report, which never runs backwards, so
+Spark drops no report, however late.
 """
 
 from __future__ import annotations
@@ -33,7 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadwatch.functions.time import full_zone_mask, segment_bit, segment_set_string
 from roadwatch.schema import AVG_SPEED_LIMIT, SESSION_GAP_S, VEHICLE_KEY, ZONE
-from roadwatch.streaming.alerts import EVENT_TIME_SHIFT_S, pinned, with_event_time
+from roadwatch.streaming.alerts import EVENT_TIME, EVENT_TIME_SHIFT_S, pinned
 
 # The state functions run in Python workers; ship this module's code with
 # them so executors need no installed copy of the package.
@@ -42,6 +40,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 K = list(VEHICLE_KEY)
 ARRIVAL_ORDER = ["recv_ts", "time_s", "pos", "spd", "seg"]
 
+# Spark drops rows exactly at the watermark, so it stays a second behind the clock.
+DELAY_S = 1
+
 TOTALS_STATE = "n long, spd_sum long, bits long, time1 int, time2 int"
 RUNNING_OUT = ("vid int, xway int, dir int, time_s int, n long, time1 int, time2 int, "
                "spd_sum long, bits long")
@@ -71,11 +72,12 @@ def _sorted_rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pdf.sort_values(ARRIVAL_ORDER, na_position="last", kind="mergesort").reset_index(drop=True)
 
 
-def _zone_input(reports: DataFrame, zone: tuple[int, int], delay: str) -> DataFrame:
+def _zone_input(reports: DataFrame, zone: tuple[int, int]) -> DataFrame:
     lo, hi = zone
-    timed = with_event_time(reports, delay)
+    now = F.greatest("time_s", "clock").cast("long") + EVENT_TIME_SHIFT_S
+    timed = reports.withColumn(EVENT_TIME, F.timestamp_seconds(now)).withWatermark(EVENT_TIME, f"{DELAY_S} seconds")
     return (timed.where(pinned(F.col("spd").isNotNull() & F.col("seg").between(lo, hi)))
-            .select(*K, "time_s", "pos", "spd", "seg", "recv_ts", "ts", segment_bit("seg", lo).alias("bit")))
+            .select(*K, "time_s", "pos", "spd", "seg", "recv_ts", "clock", EVENT_TIME, segment_bit("seg", lo).alias("bit")))
 
 
 def stream_zone_running_stats(reports: DataFrame, zone: tuple[int, int] = ZONE) -> DataFrame:
@@ -94,7 +96,7 @@ def stream_zone_running_stats(reports: DataFrame, zone: tuple[int, int] = ZONE)
             out.insert(i, c, key[i])
         yield out[["vid", "xway", "dir", "time_s", "n", "time1", "time2", "spd_sum", "bits"]]
 
-    zone_rows = _zone_input(reports, zone, "0 seconds")
+    zone_rows = _zone_input(reports, zone)
     folded = zone_rows.groupBy(*K).applyInPandasWithState(
         fold, RUNNING_OUT, TOTALS_STATE, "append", GroupStateTimeout.NoTimeout)
     return folded.select(*K, "time_s", "n", "time1", "time2", "spd_sum",
@@ -113,14 +115,14 @@ def _sessions(pending: list, gap: int) -> list[list]:
 
 
 def stream_avg_speed_fines(reports: DataFrame, zone: tuple[int, int] = ZONE, limit: int = AVG_SPEED_LIMIT,
-                           gap_s: int = SESSION_GAP_S, lateness_s: int = 4 * 3600) -> DataFrame:
+                           gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Average-speed fines from the stream, one row per closed session of qualifying updates."""
     full = full_zone_mask(*zone)
     shift = EVENT_TIME_SHIFT_S
 
     def fold(key, batches, state: GroupState):
         wm_ms = state.getCurrentWatermarkMs()
-        clock = wm_ms // 1000 - shift + lateness_s if wm_ms > 0 else None
+        clock = wm_ms // 1000 - shift + DELAY_S if wm_ms > 0 else None
         if state.exists:
             n, s, bits, t1, t2, pending_json = state.get
             totals, pending = (n, s, bits, t1, t2), json.loads(pending_json)
@@ -133,7 +135,7 @@ def stream_avg_speed_fines(reports: DataFrame, zone: tuple[int, int] = ZONE, lim
                 out, totals = _fold_totals(pdf, totals)
                 avg = out["spd_sum"].to_numpy() // out["n"].to_numpy()
                 t = pdf["time_s"].to_numpy()
-                on_time = np.ones(len(pdf), dtype=bool) if clock is None else clock < t + gap_s
+                on_time = ~(pdf["clock"].to_numpy(dtype=float, na_value=np.nan) >= t + gap_s)
                 cand = on_time & (out["bits"].to_numpy() == full) & (avg >= limit)
                 for i in np.nonzero(cand)[0]:
                     pending.append([int(t[i]), int(out.time1.iat[i]), int(out.time2.iat[i]), int(avg[i]),
@@ -149,10 +151,10 @@ def stream_avg_speed_fines(reports: DataFrame, zone: tuple[int, int] = ZONE, lim
         state.update((*totals, json.dumps(keep)))
         if keep:
             first_end = min(sess[-1][0] for sess in _sessions(keep, gap_s))
-            state.setTimeoutTimestamp((first_end + 2 * gap_s + shift - lateness_s) * 1000 - 1)
+            state.setTimeoutTimestamp((first_end + 2 * gap_s + shift - DELAY_S) * 1000 - 1)
         if fines:
             yield pd.DataFrame(fines, columns=["time1", "time2", "vid", "xway", "dir", "avg_spd"])
 
-    zone_rows = _zone_input(reports, zone, f"{lateness_s} seconds")
+    zone_rows = _zone_input(reports, zone)
     return zone_rows.groupBy(*K).applyInPandasWithState(
         fold, FINES_OUT, FINES_STATE, "append", GroupStateTimeout.EventTimeTimeout)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 from roadwatch.operators import alerts as batch_ops
-from roadwatch.schema import REPORT_SCHEMA
+from roadwatch.operators.scans import prefix_scan
+from roadwatch.schema import REPORT_SCHEMA, STREAM_SCHEMA
 from roadwatch.session import work_dir
-from roadwatch.sources.replay import land_replay, read_replay, time_slices
+from roadwatch.sources.replay import land_replay, read_replay
 from roadwatch.streaming import alerts as ops
 from roadwatch.streaming import state
 from roadwatch.streaming.runner import run_available
@@ -16,11 +17,11 @@ from tests.builders import reports, stop, zone_trip
 MARKER = {"time_s": 10_000_000}
 
 
-def _stream(spark, rows, op, marker=True, slice_s=100, base=None):
-    df = reports(spark, rows)
-    base = base or work_dir(spark, "stream-test")
-    land_replay(df, f"{base}/in", time_slices(df, "recv_ts", slice_s), marker=MARKER if marker else None)
-    run_available(op(read_replay(spark, f"{base}/in", REPORT_SCHEMA)), f"{base}/out", f"{base}/cp")
+def _stream(spark, rows, op, marker=True):
+    df = prefix_scan(reports(spark, rows), "recv_ts", "time_s", "clock").select(*STREAM_SCHEMA.fieldNames())
+    base = work_dir(spark, "stream-test")
+    land_replay(df, f"{base}/in", "recv_ts", marker=MARKER if marker else None)
+    run_available(op(read_replay(spark, f"{base}/in", STREAM_SCHEMA)), f"{base}/out", f"{base}/cp")
     return spark.read.parquet(f"{base}/out")
 
 
@@ -79,11 +80,11 @@ def test_restart_neither_loses_nor_repeats(spark):
     first = [(t, 1, 95, 0, 1, 0, 1, 5280, t + 1) for t in range(0, 300, 30)]
     later = [(t, 2, 99, 0, 1, 0, 1, 5280, t + 1) for t in range(300, 600, 30)]
     df1 = reports(spark, first)
-    land_replay(df1, f"{base}/in", time_slices(df1, "recv_ts", 100))
+    land_replay(df1, f"{base}/in", "recv_ts")
     run_available(ops.stream_speed_fines(read_replay(spark, f"{base}/in", REPORT_SCHEMA)), f"{base}/out", f"{base}/cp")
     # More files land after the first run stopped; the query resumes from its checkpoint.
     df2 = reports(spark, later)
-    df2.write.mode("append").parquet(f"{base}/in/_slice=99")
+    df2.write.mode("append").parquet(f"{base}/in")
     run_available(ops.stream_speed_fines(read_replay(spark, f"{base}/in", REPORT_SCHEMA)), f"{base}/out", f"{base}/cp")
     out = spark.read.parquet(f"{base}/out")
     assert _rows(out, "vid", "time_s") == Counter({(r[1], r[0]): 1 for r in first + later})
@@ -91,22 +92,43 @@ def test_restart_neither_loses_nor_repeats(spark):
 
 def test_dedup_stream_emits_each_report_once(spark):
     rows = [(0, 1, 50, 0, 1, 0, 1, 5280, 1)] * 3 + [(0, 1, None, 0, 1, 0, 1, None, 1)] * 2 + [(30, 1, 50, 0, 1, 0, 1, 5300, 150)]
-    got = _stream(spark, rows, ops.stream_dedup_reports)
+    got = _stream(spark, rows, lambda r: ops.stream_dedup_reports(r.drop("clock")))
     assert got.count() == 3
 
 
-def test_arrival_slices_give_per_report_lateness(spark):
+def test_lateness_is_judged_per_report(spark):
     # The report at time 90 arrives after another vehicle's report at 125, so it
     # misses the window [0, 120) but still counts for the later windows.
-    from roadwatch.sources.replay import SLICE_COL, arrival_slices
     rows = ([r + (r[0] + 1,) for r in stop([0, 30, 60])] + [(125, 8, 50, 1, 1, 0, 10, 52800, 126)]
             + [r + (127,) for r in stop([90])] + [r + (r[0] + 1,) for r in stop([150], vid=9)])
-    df = reports(spark, rows)
-    assert batch_ops.accidents(df).count() == 1
-    base = work_dir(spark, "arrival-test")
-    land_replay(arrival_slices(df), f"{base}/in", SLICE_COL, marker=MARKER, settle=True)
-    run_available(ops.stream_accidents(read_replay(spark, f"{base}/in", REPORT_SCHEMA)), f"{base}/out", f"{base}/cp")
-    assert spark.read.parquet(f"{base}/out").count() == 0
+    assert batch_ops.accidents(reports(spark, rows)).count() == 1
+    assert _stream(spark, rows, ops.stream_accidents).count() == 0
+
+
+def test_report_a_whole_gap_behind_starts_no_trip(spark):
+    rows = [(131, 2, 50, 0, 1, 0, 10, 52800, 132), (100, 1, 50, 0, 1, 0, 10, 52800, 133), (101, 3, 50, 0, 1, 0, 10, 52800, 134)]
+    assert _rows(_stream(spark, rows, ops.stream_vehicle_trips), "vid") == Counter({(2,): 1, (3,): 1})
+
+
+def test_report_on_time_joins_its_trip_in_a_later_batch(spark):
+    rows = [(1750, 1, 50, 0, 1, 0, 10, 52800, 1751), (1800, 2, 50, 0, 1, 0, 10, 52800, 1801), (1775, 1, 50, 0, 1, 0, 10, 52900, 1802)]
+    got = _stream(spark, rows, ops.stream_vehicle_trips)
+    assert _rows(got, "vid", "time1", "time2") == Counter({(1, 1750, 1775): 1, (2, 1800, 1800): 1})
+
+
+def test_report_hours_late_enters_the_totals(spark):
+    # Without the fast report of segment 54, five hours late, the zone is never covered.
+    trip = zone_trip(range(0, 121, 30), [70] * 5)
+    rows = ([r + (r[0] + 1,) for r in trip if r[6] != 54] + [(18000, 8, 50, 1, 1, 0, 10, 52800, 18001)]
+            + [r + (18002,) for r in trip if r[6] == 54] + [(18010, 1, 70, 0, 1, 0, 56, 56 * 5280, 18011)])
+    got = _stream(spark, rows, state.stream_avg_speed_fines)
+    assert _rows(got, "time1", "time2", "avg_spd") == Counter({(0, 18010, 70): 1})
+
+
+def test_minute_stats_count_vehicles_and_known_speeds(spark):
+    rows = [(5, 1, 50, 0, 1, 0, 10, 52800), (20, 1, None, 0, 1, 0, 10, 52800), (40, 2, 60, 0, 1, 0, 10, 52800), (70, 3, None, 0, 1, 0, 10, 52800)]
+    got = _stream(spark, rows, ops.stream_segment_minute_stats)
+    assert _rows(got, "minute", "n_reports", "n_vehicles", "avg_spd") == Counter({(0, 3, 2, 55.0): 1, (1, 1, 1, None): 1})
 
 
 def test_dedup_keeps_reports_that_arrive_out_of_order(spark):
