@@ -111,22 +111,23 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between two blocks of a bucket.
 
-    A pair that shares several buckets is compared in the first of them.
+    A pair that shares several buckets is compared in the first of them, which
+    is the one where the nodes' buckets of earlier bands all differ.
     """
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
             ours, theirs = row["ours"], row["theirs"]
             x, y = (np.frombuffer(b"".join(n["minima"] for n in side), np.uint8).reshape(-1, ROWS * BANDS) for side in (ours, theirs))
+            our_buckets, their_buckets = (np.array([n["earlier"] for n in side], np.int64) for side in (ours, theirs))
             components = np.array([n["component"] for n in theirs])
             sets = [np.frombuffer(n["shingles"], np.uint64) for n in theirs]
             found = []
-            for node, minima in zip(ours, x):
-                same = minima == y
-                close = np.flatnonzero((same.mean(axis=1) >= MIN_ESTIMATE) & (components != node["component"]))
-                first = same[close].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+            for node, minima, buckets in zip(ours, x, our_buckets):
+                close = np.flatnonzero(((minima == y).mean(axis=1) >= MIN_ESTIMATE) & (components != node["component"]))
+                first = ~(buckets == their_buckets[close]).any(axis=1)
                 own = np.frombuffer(node["shingles"], np.uint64)
-                found += [(node["node"], theirs[j]["node"]) for j in close[first == row["band"]] if linked(own, sets[j])]
+                found += [(node["node"], theirs[j]["node"]) for j in close[first] if linked(own, sets[j])]
             if found:
                 a, b = zip(*found)
                 yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -143,7 +144,7 @@ def _blocks(nodes: DataFrame, name: str) -> DataFrame:
     """Pack each bucket's nodes into lists of about ``BLOCK_NODES``."""
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK_NODES))
     return (nodes.groupBy("bucket", "band", block.alias("block"))
-            .agg(F.collect_list(F.struct("node", "component", "minima", "shingles")).alias(name)).drop("block"))
+            .agg(F.collect_list(F.struct("node", "component", "earlier", "minima", "shingles")).alias(name)).drop("block"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -182,9 +183,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .agg(F.min("component").alias("least"), F.max("component").alias("most"),
                   F.max(F.when(F.col("node") == F.col("first"), F.col("component"))).alias("main"))
              .where("least != most").select("bucket", "main"))
-    minima = sketches.select(F.col("doc_id").alias("node"), "minima").dropDuplicates(["node"])
+    minima = sketches.select(F.col("doc_id").alias("node"), "buckets", "minima").dropDuplicates(["node"])
     unsettled = stored(labelled.select("bucket", "band", "node", "component", "size").join(mixed, "bucket")
-                       .join(minima, "node").join(sets.dropDuplicates(["node"]), "node"), "unsettled")
+                       .join(minima, "node").withColumn("earlier", F.slice("buckets", F.lit(1), F.col("band"))).drop("buckets")
+                       .join(sets.dropDuplicates(["node"]), "node"), "unsettled")
     more = stored(_blocks(unsettled.where("component != main"), "ours").join(_blocks(unsettled, "theirs"), ["bucket", "band"])
                   .mapInArrow(_compare_blocks, "a long, b long"), "links")
     components = connected_components(links.unionAll(more))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -64,6 +65,18 @@ def test_near_duplicates_chain_in_one_group(spark):
     assert {r.component_id for r in near_duplicates(frame(spark, rows)).collect()} == {0}
 
 
+def test_near_duplicates_among_long_similar_texts(spark):
+    """Texts of 200 list entries out of 250: each has a near-duplicate that differs in 20, and resembles all others, but not enough."""
+    rows = []
+    for i in range(0, 160, 2):
+        rng = random.Random(i)
+        order = rng.sample(range(250), 250)
+        for doc_id, entries in ((i, order[:200]), (i + 1, order[20:220])):
+            rows.append((doc_id, " ".join(f"entry{e} - - - -" for e in entries), None, None, None))
+    found = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, rows)).collect()}
+    assert found == {i: i - i % 2 for i in range(160)}
+
+
 def test_index_finds_the_least_label_of_each_window():
     rng = np.random.default_rng(3)
     for window in (2, 3, 5, 8):
