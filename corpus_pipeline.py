@@ -7,6 +7,7 @@ the columns of ``documents``, and the folder of tables for what else it reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch.llm.decontamination import benchmark_matches
 from roadwatch.llm.near_dedup import near_duplicates
@@ -19,6 +20,11 @@ from roadwatch.session import work_dir
 from roadwatch.sources.tables import read_table
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` each, since ids can repeat or be null; written, so that the keys stay the same."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text the quality classifier accepts."""
     model = learn_quality(docs, read_table(spark, tables_dir, "labels"))
@@ -26,9 +32,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; those without an id all stay."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+    """One document of each group of near-duplicates, the one with the least id.
+
+    Different texts that share an id are different documents.  Texts without
+    words are in no group; of those that share an id one stays.
+    """
+    rows = with_row_keys(docs)
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    blank = F.col("n_shingles") == 0
+    kept = (rows.select("row_key", "doc_id").join(groups, "row_key")
+            .groupBy(F.when(~blank | F.col("doc_id").isNull(), F.col("component_id")), F.when(blank, F.col("doc_id")))
+            .agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("row_key")))
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
