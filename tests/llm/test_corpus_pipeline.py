@@ -16,3 +16,11 @@ def test_different_texts_with_one_id_are_different_documents(spark):
     assert left.columns == docs.columns
     assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(
         [(1, first), (2, second), (3, third), (None, fourth), (4, ""), (5, None), (None, "")])
+
+
+def test_benchmark_items_go_with_or_without_an_id(spark, tmp_path):
+    item, other = " ".join(prose(1, 40)), " ".join(prose(2, 40))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = frame(spark, [(*row, None, None, None) for row in [(1, item), (None, f"so {item}"), (1, other), (None, other), (2, None)]])
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, other), (None, other), (2, None)])
