@@ -18,8 +18,9 @@ from roadwatch.llm.storage import stored
 from roadwatch.sources.tables import read_table
 
 DAMPING = 0.85
-ITERATIONS = 12
 ITERATIONS_PER_WRITE = 4
+# Ranks are final once all hosts' ranks together change by less than this between two writes; each kind sums to one.
+TOLERANCE = 1e-9
 # A host is blocked where its distrust exceeds this multiple of its trust.
 MAX_DISTRUST = 1.0
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
@@ -90,15 +91,18 @@ def host_ranks(pages: DataFrame, links: DataFrame) -> DataFrame:
                        F.struct(F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0.0).alias("trust_share"), F.col("received").alias("distrust_share")))).alias("f"))
                    .select("f.*").groupBy("host", "to").agg(F.sum("trust_share").alias("trust_share"), F.sum("distrust_share").alias("distrust_share")), "host-flows")
     ranks = seeds.select("host", F.col("trust_seed").alias("trust"), F.col("distrust_seed").alias("distrust"))
-    for i in range(1, ITERATIONS + 1):
-        moved = (ranks.join(flows, "host").groupBy(F.col("to").alias("host"))
-                 .agg(F.sum(F.col("trust") * F.col("trust_share")).alias("trust"), F.sum(F.col("distrust") * F.col("distrust_share")).alias("distrust")))
-        ranks = (seeds.join(moved, "host", "left")
-                 .select("host", *((F.lit(1 - DAMPING) * F.col(f"{kind}_seed") + F.lit(DAMPING) * F.coalesce(kind, F.lit(0.0))).alias(kind)
-                                   for kind in ("trust", "distrust"))))
-        if i % ITERATIONS_PER_WRITE == 0:
-            ranks = stored(ranks, "host-ranks")
-    return ranks
+    while True:
+        before = ranks.toDF("host", "old_trust", "old_distrust")
+        for _ in range(ITERATIONS_PER_WRITE):
+            moved = (ranks.join(flows, "host").groupBy(F.col("to").alias("host"))
+                     .agg(F.sum(F.col("trust") * F.col("trust_share")).alias("trust"), F.sum(F.col("distrust") * F.col("distrust_share")).alias("distrust")))
+            ranks = (seeds.join(moved, "host", "left")
+                     .select("host", *((F.lit(1 - DAMPING) * F.col(f"{kind}_seed") + F.lit(DAMPING) * F.coalesce(kind, F.lit(0.0))).alias(kind)
+                                       for kind in ("trust", "distrust"))))
+        ranks = stored(ranks, "host-ranks")
+        change = ranks.join(before, "host").agg(F.sum(F.abs(F.col("trust") - F.col("old_trust")) + F.abs(F.col("distrust") - F.col("old_distrust")))).first()[0]
+        if change is None or change < TOLERANCE:
+            return ranks
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -42,3 +42,10 @@ def test_page_verdicts(spark):
                    3: ("x.com", "/de/1", "com/de/", "block"), 4: ("good.net", "", None, "allow"), 5: ("bad.net", "/p", None, "block"),
                    6: ("", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("w3.org", "/a/b", "org/", "allow"),
                    9: ("notexample.org", "/es/", "org/", "allow")}
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    rows = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">') for i in range(16)]
+    rows += [(16, "http://h16.net/", '<a href="http://x.com/">'), (17, "http://x.com/de/1", None), (18, "http://apart.net/", None)]
+    got = {r.page_id: r.verdict for r in judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "allow" if i == 18 else "block" for i in range(19)}
