@@ -16,6 +16,11 @@ from roadwatch.operators.words import tokenize
 from roadwatch.streaming.runner import run_each_batch
 
 
+def read_text_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the text files in a folder, and of those that arrive there later: value."""
+    return spark.readStream.text(folder)
+
+
 def stream_word_counts(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Running count per word; in update mode each batch yields the words it changed."""
     return tokenize(lines, text_col, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
