@@ -2,7 +2,9 @@
 
 A word is a maximal run of bytes other than ASCII white space (space and the
 control characters 9 to 13).  Hashing works on the UTF-8 bytes of a whole block
-of documents at once, so no Python object is made per word.
+of documents at once, so no Python object is made per word.  Every place in a
+word has a random factor of its own, so any two different words share a hash
+with a probability below 2^-56.
 """
 
 from __future__ import annotations
@@ -17,20 +19,17 @@ import pyarrow.compute as pc
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 1 << 20
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _ROLL = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+def _random_factors(n: int) -> np.ndarray:
+    return np.random.default_rng(20).integers(0, 2**64, n, dtype=np.uint64)
 
 
 def _byte_values(fold_case: bool) -> np.ndarray:
-    """One random 64-bit value per byte; white space counts zero."""
-    values = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+    """One value per byte, from 1 on; white space counts zero."""
+    values = np.arange(1, 257, dtype=np.uint64)
     if fold_case:
         values[65:91] = values[97:123]
     values[[32, 9, 10, 11, 12, 13]] = 0
@@ -38,7 +37,8 @@ def _byte_values(fold_case: bool) -> np.ndarray:
 
 
 _VALUES = {fold: _byte_values(fold) for fold in (False, True)}
-_POWERS = {"up": _powers(_BASE, BLOCK_BYTES), "down": _powers(np.uint64(pow(int(_BASE), -1, 1 << 64)), BLOCK_BYTES)}
+# One random factor for each place in a word; longer words extend the table with the same sequence.
+_FACTORS = [_random_factors(1 << 12)]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -77,9 +77,6 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
     """Split and hash the words of every text; ``fold_case`` lower-cases A-Z first."""
     data, offsets = text_bytes(texts)
-    if len(data) > len(_POWERS["up"]):
-        for name, base in (("up", int(_BASE)), ("down", pow(int(_BASE), -1, 1 << 64))):
-            _POWERS[name] = _powers(np.uint64(base), len(data))
     values = _VALUES[fold_case][data]
     in_word = values != 0
     first = in_word.copy()
@@ -94,8 +91,15 @@ def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), bounds, starts, ends, data)
-    values *= _POWERS["up"][:len(data)]
-    hashes = np.add.reduceat(values, starts) * _POWERS["down"][starts]
+    longest = int((ends - starts).max())
+    if longest >= len(_FACTORS[0]):
+        _FACTORS[0] = _random_factors(2 * longest)
+    places = np.arange(starts[0], len(data))
+    places -= np.repeat(starts, np.diff(starts, append=len(data)))
+    # White space after a word may run past the table; its value is zero.
+    factors = _FACTORS[0].take(places, mode="clip")
+    factors *= values[starts[0]:]
+    hashes = np.add.reduceat(factors, starts - starts[0])
     return Words(mix(hashes), bounds, starts, ends, data)
 
 
