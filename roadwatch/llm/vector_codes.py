@@ -142,15 +142,16 @@ def vector_codes(vectors: DataFrame, column: str = "embedding", parts: int = PAR
     cut = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda p: F.slice(padded, p * size + 1, F.lit(size)))
     members = (vectors.select("row_key", F.posexplode(cut).alias("position", "part"))
                .select("row_key", "position", F.lit(-1).alias("entry"), "part"))
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64("row_key"), F.lit(salts))
+    homes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owner = ["position", "entry", F.pmod(F.xxhash64("row_key"), F.lit(homes))]
 
-    members = _settle(members, books, moved=True).repartition("position", "entry", salt).persist(StorageLevel.MEMORY_AND_DISK)
+    members = _settle(members, books, moved=True).repartition(homes, *owner).persist(StorageLevel.MEMORY_AND_DISK)
     for round_no in range(rounds):
         books = _member_sums(members, books)
         if round_no < rounds - 1:
-            arrived = _settle(members, books, moved=True).repartition("position", "entry", salt)
-            settled = _settle(members, books, moved=False).unionAll(arrived).persist(StorageLevel.MEMORY_AND_DISK)
+            arrived = _settle(members, books, moved=True).repartition(homes, *owner)
+            # Joining each home with its arrivals moves no row.
+            settled = _settle(members, books, moved=False).unionAll(arrived).coalesce(homes).persist(StorageLevel.MEMORY_AND_DISK)
             settled.count()
             members.unpersist()
             members = settled
