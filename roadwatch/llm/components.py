@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.storage import stored
+from roadwatch.llm.storage import discard, stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -32,7 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.where("a != b").distinct(), "edges")
     before = None
     while True:
+        before_step = edges
         edges = stored(_small_star(_large_star(edges)).where("a != b").distinct(), "edges")
+        discard(before_step)
         now = edges.agg(F.count(F.lit(1)), F.sum(F.col("a").cast("decimal(38,0)")), F.sum(F.col("b").cast("decimal(38,0)")),
                         F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

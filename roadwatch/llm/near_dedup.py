@@ -11,7 +11,8 @@ everything reachable over links.
    components are formed from the links found.
 3. In buckets that still hold several components, the nodes outside the first
    node's component are compared with all nodes of other components, block by
-   block: on their minima first, and in full where these leave it open.
+   block: first on their minima, then, only for nodes whose minima come close to
+   another's, in full.
 
 Rows are only made for links, never for all pairs of a group.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.components import connected_components
-from roadwatch.llm.storage import stored
+from roadwatch.llm.storage import discard, stored
 from roadwatch.llm.text import hash_runs, hash_words, mix, text_blocks
 from roadwatch.sources.tables import read_documents
 
@@ -82,7 +83,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 buckets = mix(buckets + minima[:, row::ROWS])
             lists = pa.ListArray.from_arrays(np.arange(0, buckets.size + 1, BANDS, dtype=np.int32), buckets.view(np.int64).ravel())
             yield pa.RecordBatch.from_arrays(
-                [block["doc_id"], pa.array(sizes, pa.int64()), _binary(keys), lists, _binary((minima >> np.uint32(24)).astype(np.uint8))],
+                [block["doc_id"], pa.array(sizes, pa.int64()), _binary(keys), lists, _binary(minima.astype(np.uint8))],
                 ["doc_id", "n_shingles", "set_key", "buckets", "minima"])
 
 
@@ -108,26 +109,38 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between two blocks of a bucket.
+def _close(ours: list[dict], theirs: list[dict]) -> Iterator[tuple[int, int]]:
+    """The pairs of two blocks whose minima come close to the threshold.
 
-    A pair that shares several buckets is compared in the first of them, which
+    A pair that shares several buckets is only given in the first of them, which
     is the one where the nodes' buckets of earlier bands all differ.
     """
+    x, y = (np.frombuffer(b"".join(n["minima"] for n in side), np.uint8).reshape(-1, ROWS * BANDS) for side in (ours, theirs))
+    our_buckets, their_buckets = (np.array([n["earlier"] for n in side], np.int64) for side in (ours, theirs))
+    components = np.array([n["component"] for n in theirs])
+    for i, node in enumerate(ours):
+        close = np.flatnonzero(((x[i] == y).mean(axis=1) >= MIN_ESTIMATE) & (components != node["component"]))
+        for j in close[~(our_buckets[i] == their_buckets[close]).any(axis=1)]:
+            yield i, int(j)
+
+
+def _open_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of two blocks of a bucket that are close to one of the other block."""
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
-            ours, theirs = row["ours"], row["theirs"]
-            x, y = (np.frombuffer(b"".join(n["minima"] for n in side), np.uint8).reshape(-1, ROWS * BANDS) for side in (ours, theirs))
-            our_buckets, their_buckets = (np.array([n["earlier"] for n in side], np.int64) for side in (ours, theirs))
-            components = np.array([n["component"] for n in theirs])
-            sets = [np.frombuffer(n["shingles"], np.uint64) for n in theirs]
-            found = []
-            for node, minima, buckets in zip(ours, x, our_buckets):
-                close = np.flatnonzero(((minima == y).mean(axis=1) >= MIN_ESTIMATE) & (components != node["component"]))
-                first = ~(buckets == their_buckets[close]).any(axis=1)
-                own = np.frombuffer(node["shingles"], np.uint64)
-                found += [(node["node"], theirs[j]["node"]) for j in close[first] if linked(own, sets[j])]
+            pairs = list(_close(row["ours"], row["theirs"]))
+            nodes = sorted({row["ours"][a]["node"] for a, _ in pairs} | {row["theirs"][b]["node"] for _, b in pairs})
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array([row["bucket"]] * len(nodes), pa.int64()), "node": pa.array(nodes, pa.int64())})
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between two blocks of a bucket."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            x, y = ([np.frombuffer(n["shingles"], np.uint64) for n in row[side]] for side in ("ours", "theirs"))
+            found = [(row["ours"][a]["node"], row["theirs"][b]["node"]) for a, b in _close(row["ours"], row["theirs"]) if linked(x[a], y[b])]
             if found:
                 a, b = zip(*found)
                 yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -140,11 +153,18 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "a_set", "b_set").mapInArrow(_confirm, "a long, b long"))
 
 
-def _blocks(nodes: DataFrame, name: str) -> DataFrame:
-    """Pack each bucket's nodes into lists of about ``BLOCK_NODES``."""
+def _block_pairs(nodes: DataFrame, *columns: str) -> DataFrame:
+    """Every block of a bucket's nodes outside its main component beside every block of all its nodes.
+
+    A block is a list of about ``BLOCK_NODES`` nodes.
+    """
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK_NODES))
-    return (nodes.groupBy("bucket", "band", block.alias("block"))
-            .agg(F.collect_list(F.struct("node", "component", "earlier", "minima", "shingles")).alias(name)).drop("block"))
+
+    def packed(side: DataFrame, name: str) -> DataFrame:
+        members = F.collect_list(F.struct("node", "component", "earlier", "minima", *columns))
+        return side.groupBy("bucket", "band", block.alias("block")).agg(members.alias(name)).drop("block")
+
+    return packed(nodes.where("component != main"), "ours").join(packed(nodes, "theirs"), ["bucket", "band"])
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -185,10 +205,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .where("least != most").select("bucket", "main"))
     minima = sketches.select(F.col("doc_id").alias("node"), "buckets", "minima").dropDuplicates(["node"])
     unsettled = stored(labelled.select("bucket", "band", "node", "component", "size").join(mixed, "bucket")
-                       .join(minima, "node").withColumn("earlier", F.slice("buckets", F.lit(1), F.col("band"))).drop("buckets")
-                       .join(sets.dropDuplicates(["node"]), "node"), "unsettled")
-    more = stored(_blocks(unsettled.where("component != main"), "ours").join(_blocks(unsettled, "theirs"), ["bucket", "band"])
-                  .mapInArrow(_compare_blocks, "a long, b long"), "links")
+                       .join(minima, "node").withColumn("earlier", F.slice("buckets", F.lit(1), F.col("band"))).drop("buckets"), "unsettled")
+    open_nodes = stored(_block_pairs(unsettled).mapInArrow(_open_nodes, "bucket long, node long").distinct(), "open-nodes")
+    unsure = unsettled.join(open_nodes, ["bucket", "node"]).join(sets.dropDuplicates(["node"]), "node")
+    more = stored(_block_pairs(unsure, "shingles").mapInArrow(_compare_blocks, "a long, b long"), "links")
+    discard(sketches, members, sets, unsettled, open_nodes)
     components = connected_components(links.unionAll(more))
 
     return (known.join(components, "node", "left")

@@ -1,6 +1,6 @@
 """Quality classifier on subword embeddings.
 
-Words and runs of four bytes are hashed into one table of vectors.  A document
+Words, pairs of neighbouring words and runs of four bytes are hashed into one table of vectors.  A document
 is the mean of its vectors; a softmax over two classes on top of it gives the
 probability of good quality.  Vectors and output weights are learned together
 by stochastic gradient descent in numpy.
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.text import hash_words, text_blocks, text_bytes
+from roadwatch.llm.text import hash_runs, hash_words, text_blocks, text_bytes
 from roadwatch.sources.tables import read_documents, read_table
 
 # Training uses at most this many labelled documents, taken by a hash of their ids.
@@ -27,8 +27,6 @@ DIMENSIONS = 12
 EPOCHS = 6
 LEARNING_RATE = 0.5
 GRAM_BYTES = 4
-# Repeated neighbours share one feature, whatever the word.
-REPEATED_WORD = 0
 MIN_SCORE = 0.3
 
 
@@ -37,8 +35,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shift = np.uint64(64 - BUCKET_BITS)
     words = hash_words(texts)
     word_ids = (words.hashes >> shift).astype(np.int32)
-    repeated = np.flatnonzero(words.hashes[1:] == words.hashes[:-1]) + 1
-    word_ids[repeated] = REPEATED_WORD
+    pair_ids = (hash_runs(words.hashes, 2) >> shift).astype(np.int32)
+    pairs = np.maximum(words.counts - 1, 0)
     data, offsets = text_bytes(texts)
     gram = np.zeros(max(0, len(data) - GRAM_BYTES + 1), np.uint32)
     for i in range(GRAM_BYTES):
@@ -46,12 +44,13 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     gram = ((gram * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int32)
     sizes = np.diff(offsets)
     grams = np.maximum(sizes - GRAM_BYTES + 1, 0)
-    bounds = np.concatenate([[0], np.cumsum(grams + words.counts)])
+    bounds = np.concatenate([[0], np.cumsum(grams + words.counts + pairs)])
     out = np.empty(bounds[-1], np.int32)
     for i in range(len(sizes)):
-        middle = bounds[i] + grams[i]
+        middle, first = bounds[i] + grams[i], words.bounds[i]
         out[bounds[i]:middle] = gram[offsets[i]:offsets[i] + grams[i]]
-        out[middle:bounds[i + 1]] = word_ids[words.bounds[i]:words.bounds[i + 1]]
+        out[middle:middle + words.counts[i]] = word_ids[first:words.bounds[i + 1]]
+        out[middle + words.counts[i]:bounds[i + 1]] = pair_ids[first:first + pairs[i]]
     return out, bounds
 
 
@@ -102,12 +101,15 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
-    """Train on up to ``rows`` labelled documents that are not held out.  Rows without text or label are skipped."""
-    known = labels.where("quality IS NOT NULL").select("doc_id", "quality").where(~held_out())
-    sample = (known.join(docs.where("text IS NOT NULL").select("doc_id", "text"), "doc_id")
-              .select("doc_id", "text", "quality"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
-    found = (sample.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
+    """Train on up to ``rows`` labelled documents that are not held out.
+
+    Rows without text or label are skipped.  Without any left every text scores
+    one half.
+    """
+    # The ids are chosen first, so that no text is shuffled.
+    chosen = (labels.where("quality IS NOT NULL").select("doc_id", "quality").where(~held_out())
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
+    found = (docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending"), ("text", "ascending")]).slice(0, rows))
     return train_quality(found["text"].to_pylist(), found["quality"].to_pylist())
 

@@ -18,7 +18,7 @@ from roadwatch.llm.decontamination import benchmark_matches
 from roadwatch.llm.exact_dedup import exact_duplicates
 from roadwatch.llm.fm_index import FmIndex
 from roadwatch.llm.near_dedup import near_duplicates
-from roadwatch.llm.quality_classifier import score_quality, train_quality
+from roadwatch.llm.quality_classifier import held_out, learn_quality, score_quality, train_quality
 from roadwatch.llm.source_mix import mix_sources, repeat_to_mix
 from roadwatch.llm.substring_dedup import remove_repeats
 from roadwatch.llm.token_counts import MergeCounter, read_tokenizer, token_counts
@@ -172,6 +172,18 @@ def test_quality_of_held_out_texts(spark):
     assert len(scored) == len(documents()) and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_quality_learns_from_known_labels_only(spark):
+    texts = {i: " ".join(w + "!!" * (i % 2) for w in prose(i, 40)) for i in range(120)}
+    docs = spark.createDataFrame([(i, t) for i, t in texts.items()], "doc_id long, text string")
+    # Labels of held-out documents are wrong on purpose: they must not be learned.
+    labels = spark.createDataFrame([(i, (i + (zlib.crc32(str(i).encode()) % 5 == 0)) % 2, 0) for i in texts], "doc_id long, quality int, toxic int")
+    model, right = learn_quality(docs, labels), learn_quality(docs, labels.where(~held_out()))
+    assert (model.vectors == right.vectors).all() and model.scores(pa.array([texts[1]]))[0] > 0.5
+    beside = model.scores(pa.array([texts[3], texts[2], texts[3]]))
+    assert beside[1] == pytest.approx(model.scores(pa.array([texts[2]]))[0])
+    assert (learn_quality(docs, labels.where("false")).scores(pa.array(["any text", ""])) == 0.5).all()
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
