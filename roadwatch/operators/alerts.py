@@ -96,8 +96,13 @@ def avg_speed_fines(reports: DataFrame, zone: tuple[int, int] = ZONE, limit: int
     time2, later in fold order on ties).  Totals are never reset, so time1 may
     belong to an earlier pass.
     """
+    return fines_of_updates(zone_running_stats(reports, zone), zone, limit, gap_s)
+
+
+def fines_of_updates(stats: DataFrame, zone: tuple[int, int] = ZONE, limit: int = AVG_SPEED_LIMIT,
+                     gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """The fines of :func:`avg_speed_fines` from running totals."""
     lo, hi = zone
-    stats = zone_running_stats(reports, zone)
     avg = F.expr("spd_sum div n")
     qualifying = stats.where((F.col("bits") == full_zone_mask(lo, hi)) & (avg >= limit))
     # Per (vehicle, second) the last qualifying update.  time1 is the vehicle's

@@ -32,7 +32,7 @@ def gap_sessions(ticks: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     """
     order = Window.partitionBy(*_cols(keys)).orderBy(F.col(time_col))
     prev = F.lag(time_col).over(order)
-    start = F.when(prev.isNull() | (F.col(time_col) - prev > gap), F.col(time_col))
+    start = F.when(prev.isNull() | (F.col(time_col).cast("long") - prev > gap), F.col(time_col))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (ticks.withColumn("_session_start", start)
             .withColumn(out, F.max("_session_start").over(running))

@@ -24,7 +24,7 @@ from roadwatch.streaming import alerts as ops
 from roadwatch.streaming import state
 from roadwatch.streaming.feed import ingest_stream
 from roadwatch.streaming.runner import run_available
-from roadwatch.streaming.words import publish_counts, read_changes, read_counts, stream_word_counts
+from roadwatch.streaming.words import counts_table, publish_changes, publish_counts, read_changes, stream_word_counts
 
 # Event time of the closing marker: far past any report of the recording.
 MARKER_TIME_S = 2_000_000_000 - ops.EVENT_TIME_SHIFT_S
@@ -223,7 +223,7 @@ STREAM_ALERT_JOB_SQL = (
 
 def _replay_text(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
     lines = read_text_lines(spark, tables_dir)
-    land_replay(lines, folder, "recv_ts")
+    land_replay(lines, folder, "line_id")
     return read_replay(spark, folder, lines.schema)
 
 
@@ -231,16 +231,17 @@ def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word counts over the text stream, published as an upserted counts table."""
     base = work_dir(spark, "stream_word_count")
     counts = stream_word_counts(_replay_text(spark, tables_dir, f"{base}/input"))
-    publish_counts(counts, f"{base}/counts", f"{base}/checkpoint")
-    return read_counts(spark, f"{base}/counts")
+    table = counts_table(spark, f"{base}/counts")
+    publish_counts(counts, table, f"{base}/checkpoint")
+    return table.read()
 
 
 def stream_word_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The changelog of the live word count: batch_id, word, cnt for every changed total."""
     base = work_dir(spark, "stream_word_count_updates")
     counts = stream_word_counts(_replay_text(spark, tables_dir, f"{base}/input"))
-    publish_counts(counts, f"{base}/counts", f"{base}/checkpoint")
-    return read_changes(spark, f"{base}/counts")
+    publish_changes(counts, f"{base}/changes", f"{base}/checkpoint")
+    return read_changes(spark, f"{base}/changes")
 
 
 def stream_parse_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

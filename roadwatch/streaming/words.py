@@ -1,11 +1,9 @@
 """Streaming word counts over a text-line stream.
 
 Counts are kept in Spark's aggregation state and never expire.  After each
-micro-batch the words whose totals changed are published (``update`` mode) as
-an upsert into a counts table: the changes of batch ``b`` are written to the
-table's ``batch_id=b`` folder, replacing it if the batch is replayed after a
-restart, and a word's current count is its row from the latest batch that
-changed it.
+micro-batch the words whose totals changed are published (``update`` mode): as an
+upsert into a counts table with one row per word, or as a changelog with one
+folder per batch, replaced if the batch is delivered again after a restart.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadwatch.operators.words import tokenize
 from roadwatch.streaming.runner import run_each_batch
+from roadwatch.streaming.tables import VersionedTable, upsert
 
 
 def read_text_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,20 +25,24 @@ def stream_word_counts(lines: DataFrame, text_col: str = "value") -> DataFrame:
     return tokenize(lines, text_col, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def publish_counts(counts: DataFrame, table_path: str, checkpoint_path: str) -> None:
+def counts_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The current count of every word: word, cnt."""
+    return VersionedTable(spark, path, "word string, cnt long", ("word",))
+
+
+def publish_counts(counts: DataFrame, table: VersionedTable, checkpoint_path: str) -> None:
     """Run the counting stream to the end of its input, upserting changed counts after each batch."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+    run_each_batch(counts, lambda batch, batch_id: upsert(table, batch_id, batch), checkpoint_path, mode="update")
 
-    run_each_batch(counts, upsert, checkpoint_path, mode="update")
 
+def publish_changes(counts: DataFrame, path: str, checkpoint_path: str) -> None:
+    """Run the counting stream to the end of its input, writing the changed counts of each batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-def read_changes(spark: SparkSession, table_path: str) -> DataFrame:
-    """The published changelog: batch_id, word, cnt."""
-    return spark.read.parquet(table_path).select("batch_id", "word", "cnt")
+    run_each_batch(counts, write, checkpoint_path, mode="update")
 
 
-def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current count of every word: its value in the latest batch that changed it."""
-    return (read_changes(spark, table_path).groupBy("word")
-            .agg(F.max_by("cnt", "batch_id").alias("cnt")))
+def read_changes(spark: SparkSession, path: str) -> DataFrame:
+    """The published changelog: batch_id, word, cnt."""
+    return spark.read.parquet(path).select("batch_id", "word", "cnt")

@@ -154,3 +154,12 @@ def test_stop_episodes_with_positions_interleaved_in_one_second(spark):
             + stop([20, 40], vid=0, pos=300))
     got = rows(episodes.stop_episodes(reports(spark, data)), "pos", "time1", "time2", "n_reports")
     assert got == Counter({(100, 0, 0, 1): 1, (200, 0, 10, 2): 1, (100, 20, 20, 1): 1, (300, 20, 40, 2): 1})
+
+
+def test_times_may_lie_further_apart_than_an_int_holds(spark):
+    far = 2_000_000_000
+    rows = zone_trip(range(-far, 121 - far, 30), [70] * 5) + zone_trip(range(far, far + 121, 30), [70] * 5) + stop([-far, far])
+    df = reports(spark, [r + (0,) for r in rows])
+    assert ops.avg_speed_fines(df).count() == 2
+    assert ops.trip_speed_fines(df).count() == 2
+    assert episodes.stop_episodes(df).count() == 2
