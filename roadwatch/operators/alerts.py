@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from roadwatch.functions.time import event_time, full_zone_mask, segment_bit, segment_set_string
 from roadwatch.operators.scans import gap_sessions
 from roadwatch.schema import (
-    ACCIDENT_COLUMNS, AVG_SPEED_FINE_COLUMNS, AVG_SPEED_LIMIT, SESSION_GAP_S, SPEED_FINE_COLUMNS,
-    SPEED_LIMIT, STOP_MIN_REPORTS, STOP_SLIDE_S, STOP_WINDOW_S, VEHICLE_KEY, ZONE,
+    ACCIDENT_COLUMNS, ACCIDENTS_NAME, AVG_SPEED_FINE_COLUMNS, AVG_SPEED_FINES_NAME, AVG_SPEED_LIMIT, SESSION_GAP_S, SPEED_FINE_COLUMNS,
+    SPEED_FINES_NAME, SPEED_LIMIT, STOP_MIN_REPORTS, STOP_SLIDE_S, STOP_WINDOW_S, VEHICLE_KEY, ZONE,
 )
 
 K = list(VEHICLE_KEY)
@@ -208,3 +208,18 @@ def accidents(reports: DataFrame, size_s: int = STOP_WINDOW_S, slide_s: int = ST
     """
     return (stop_windows(reports, size_s, slide_s, min_reports).where("stationary")
             .select("time1", "time2", "vid", "xway", "seg", "dir", F.col("min_pos").alias("pos")))
+
+
+def alert_lines(reports: DataFrame) -> DataFrame:
+    """The three alerts as rows (alert, line), the line as in the CSV outputs."""
+    found = ((SPEED_FINES_NAME, speed_fines(reports), SPEED_FINE_COLUMNS), (AVG_SPEED_FINES_NAME, avg_speed_fines(reports), AVG_SPEED_FINE_COLUMNS),
+             (ACCIDENTS_NAME, accidents(reports), ACCIDENT_COLUMNS))
+    parts = [rows.select(F.lit(name).alias("alert"), F.concat_ws(",", *columns).alias("line")) for name, rows, columns in found]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def compare_alerts(live: DataFrame, batch: DataFrame) -> DataFrame:
+    """Alerts that occur a different number of times on the two sides: alert, line, n_live, n_batch."""
+    both = live.select("alert", "line", F.lit(1).alias("live")).unionByName(batch.select("alert", "line", F.lit(0).alias("live")))
+    return (both.groupBy("alert", "line").agg(F.sum("live").alias("n_live"), F.sum(1 - F.col("live")).alias("n_batch"))
+            .where("n_live != n_batch"))

@@ -67,11 +67,13 @@ def _strip_trailing_semicolon(sql: str) -> str:
 _PARSED_AS_REPORTS = feed_plans.PARSE_REPORT_LINES_SQL.strip().replace(
     "SELECT file, line_no,\n       CAST(parts[1]", "SELECT\n       CAST(parts[1]", 1)
 
-ALERT_JOB_SQL = (
-    "WITH position_reports AS (" + _PARSED_AS_REPORTS + ")\n"
+# The three alerts over position_reports as (alert, line) rows.
+BATCH_ALERTS_SQL = (
     "SELECT 'speedfines' AS alert, concat_ws(',', time_s, vid, xway, seg, dir, spd) AS line FROM ("
     + _strip_trailing_semicolon(alert_plans.SPEED_FINES_SQL) + ")\nUNION ALL\n"
     "SELECT 'avgspeedfines', concat_ws(',', time1, time2, vid, xway, dir, avg_spd) FROM ("
     + _strip_trailing_semicolon(alert_plans.AVG_SPEED_FINES_SQL) + ")\nUNION ALL\n"
     "SELECT 'accidents', concat_ws(',', time1, time2, vid, xway, seg, dir, pos) FROM ("
     + _strip_trailing_semicolon(alert_plans.ACCIDENTS_SQL) + ")\n")
+
+ALERT_JOB_SQL = "WITH position_reports AS (" + _PARSED_AS_REPORTS + ")\n" + BATCH_ALERTS_SQL

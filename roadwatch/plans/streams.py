@@ -15,13 +15,14 @@ from roadwatch.plans import alerts as alert_plans
 from roadwatch.plans import feed as feed_plans
 from roadwatch.plans import quality as quality_plans
 from roadwatch.plans import words as word_plans
-from roadwatch.plans.jobs import output_path, read_alert_outputs
+from roadwatch.operators.alerts import alert_lines, compare_alerts
+from roadwatch.plans.jobs import BATCH_ALERTS_SQL, output_path, read_alert_outputs
 from roadwatch.schema import ACCIDENTS_NAME, AVG_SPEED_FINES_NAME, REPORT_SCHEMA, SPEED_FINES_NAME, STREAM_SCHEMA
 from roadwatch.session import work_dir
 from roadwatch.sources.replay import land_replay, read_replay
 from roadwatch.sources.tables import read_feed_lines, read_reports, read_text_lines
 from roadwatch.streaming import alerts as ops
-from roadwatch.streaming import state
+from roadwatch.streaming import totals
 from roadwatch.streaming.feed import ingest_stream
 from roadwatch.streaming.runner import run_available
 from roadwatch.streaming.words import counts_table, publish_changes, publish_counts, read_changes, stream_word_counts
@@ -37,10 +38,16 @@ def land_reports(spark: SparkSession, tables_dir: str, folder: str) -> None:
     land_replay(clocked, folder, "recv_ts", marker={"time_s": MARKER_TIME_S})
 
 
-def _run(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+def _landed(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, DataFrame]:
+    """A new work folder, and the position reports as a stream landed in it."""
     base = work_dir(spark, name)
     land_reports(spark, tables_dir, f"{base}/input")
-    run_available(build(read_replay(spark, f"{base}/input", STREAM_SCHEMA)), f"{base}/output", f"{base}/checkpoint")
+    return base, read_replay(spark, f"{base}/input", STREAM_SCHEMA)
+
+
+def _run(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+    base, reports = _landed(spark, tables_dir, name)
+    run_available(build(reports), f"{base}/output", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/output")
 
 
@@ -156,7 +163,8 @@ FROM r
 
 def stream_zone_running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live running zone totals, one update per zone report in arrival order."""
-    return _run(spark, tables_dir, "stream_zone_running_stats", state.stream_zone_running_stats)
+    base, reports = _landed(spark, tables_dir, "stream_zone_running_stats")
+    return totals.run_zone_running_stats(reports, f"{base}/totals", f"{base}/checkpoint")
 
 
 STREAM_AVG_SPEED_FINES_SQL = "WITH" + _CLOCK_CTE + """, z AS (
@@ -187,8 +195,51 @@ SELECT time1, time2, vid, xway, dir, CAST(avg_spd AS INTEGER) AS avg_spd FROM k
 
 
 def stream_avg_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Average-speed fines from the report stream, with per-vehicle totals kept in state."""
-    return _run(spark, tables_dir, "stream_avg_speed_fines", state.stream_avg_speed_fines)
+    """Average-speed fines from the report stream, with per-vehicle totals kept in a table."""
+    base, reports = _landed(spark, tables_dir, "stream_avg_speed_fines")
+    totals.run_avg_speed_fines(reports, f"{base}/totals", f"{base}/fines", f"{base}/checkpoint")
+    return totals.read_fines(spark, f"{base}/fines")
+
+
+def saved_zone_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the stopped average-speed job has saved for its restart.
+
+    Differences from totals recomputed from the reports are written beside the
+    job's tables, below ``differences``.
+    """
+    base, reports = _landed(spark, tables_dir, "saved_zone_totals")
+    job = totals.run_avg_speed_fines(reports, f"{base}/totals", f"{base}/fines", f"{base}/checkpoint")
+    saved = job.totals.saved()
+    totals.saved_total_differences(saved, read_reports(spark, tables_dir)).write.parquet(f"{base}/differences")
+    return saved
+
+
+def stream_late_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many reports each streaming alert left out as late, and by how much."""
+    base, reports = _landed(spark, tables_dir, "stream_late_report_audit")
+    return totals.run_late_report_audit(reports, f"{base}/audit", f"{base}/checkpoint").total()
+
+
+STREAM_LATE_REPORT_AUDIT_SQL = "WITH" + _CLOCK_CTE + """, z AS (
+  SELECT * FROM r WHERE spd IS NOT NULL AND seg BETWEEN 52 AND 56
+), u AS (
+  SELECT time_s, clock, row_number() OVER w AS n, sum(spd) OVER w AS spd_sum, bit_or(1 << (seg - 52)) OVER w AS bits
+  FROM z
+  WINDOW w AS (PARTITION BY vid, xway, dir ORDER BY recv_ts, time_s, pos NULLS LAST, spd, seg
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), l AS (
+  SELECT 'accidents' AS alert, clock - 30 * (time_s // 30 + 1) AS late_s FROM r WHERE spd = 0 AND pos IS NOT NULL
+  UNION ALL SELECT 'tripspeedfines', clock - time_s - 31 FROM z
+  UNION ALL SELECT 'avgspeedfines', clock - time_s - 31 FROM u WHERE bits = 31 AND spd_sum // n >= 60
+)
+SELECT alert, CAST(late_s AS INTEGER) AS late_s, count(*) AS n_reports FROM l WHERE late_s >= 0 GROUP BY ALL
+"""
+
+SAVED_ZONE_TOTALS_SQL = """
+SELECT vid, xway, dir, count(*) AS n, min(time_s) AS time1, max(time_s) AS time2, CAST(sum(spd) AS BIGINT) AS spd_sum,
+       string_agg(DISTINCT CAST(seg AS VARCHAR), ',' ORDER BY CAST(seg AS VARCHAR)) AS segs
+FROM position_reports WHERE spd IS NOT NULL AND seg BETWEEN 52 AND 56 GROUP BY vid, xway, dir
+"""
 
 
 def stream_alert_job_run(spark: SparkSession, stream_input: str, output_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -197,8 +248,9 @@ def stream_alert_job_run(spark: SparkSession, stream_input: str, output_dir: str
     Every stream takes its event-time clock from all reports.  Returns the
     outputs as (alert, line) rows.
     """
-    for name, op in ((SPEED_FINES_NAME, ops.stream_speed_fines), (AVG_SPEED_FINES_NAME, state.stream_avg_speed_fines),
-                     (ACCIDENTS_NAME, ops.stream_accidents)):
+    totals.run_avg_speed_fines(read_replay(spark, stream_input, STREAM_SCHEMA), f"{checkpoint_dir}/totals",
+                               output_path(output_dir, AVG_SPEED_FINES_NAME), f"{checkpoint_dir}/{AVG_SPEED_FINES_NAME}")
+    for name, op in ((SPEED_FINES_NAME, ops.stream_speed_fines), (ACCIDENTS_NAME, ops.stream_accidents)):
         stream = op(read_replay(spark, stream_input, STREAM_SCHEMA))
         run_available(stream, output_path(output_dir, name), f"{checkpoint_dir}/{name}", "append",
                       fmt="csv", options={"header": "false"})
@@ -221,6 +273,18 @@ STREAM_ALERT_JOB_SQL = (
     + STREAM_ACCIDENTS_SQL.strip() + ")\n")
 
 
+def alert_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts that were issued live a different number of times than a batch run over the same reports issues them."""
+    return compare_alerts(stream_alert_job(spark, tables_dir), alert_lines(read_reports(spark, tables_dir)))
+
+
+ALERT_RECONCILIATION_SQL = "WITH live AS (" + STREAM_ALERT_JOB_SQL + "), batch AS (" + BATCH_ALERTS_SQL + """)
+SELECT alert, line, count(*) FILTER (live) AS n_live, count(*) FILTER (NOT live) AS n_batch
+FROM (SELECT *, true AS live FROM live UNION ALL SELECT *, false FROM batch)
+GROUP BY alert, line HAVING n_live <> n_batch
+"""
+
+
 def _replay_text(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
     lines = read_text_lines(spark, tables_dir)
     land_replay(lines, folder, "line_id")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # shuffle sizes from runtime statistics and splits skewed join partitions.
@@ -59,3 +61,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     sc.setCheckpointDir(f"{root}/rdd")
     return sc.getCheckpointDir()
+
+
+@contextmanager
+def written_once(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as a table below the checkpoint root, deleted at the end of the ``with`` block."""
+    spark, folder = df.sparkSession, work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    yield spark.read.schema(df.schema).parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

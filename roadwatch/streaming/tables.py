@@ -46,9 +46,9 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def read(self) -> DataFrame:
-        """The rows as of the last published batch."""
-        return self._read(list(self._folders().values()))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows as of the last published batch, or as the batch ``before`` found them."""
+        return self._read(list(self._folders(before).values()))
 
     def bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")

@@ -5,10 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from roadwatch.operators import alerts
-from roadwatch.schema import ACCIDENT_COLUMNS, AVG_SPEED_FINE_COLUMNS, REPORT_FIELDS, SPEED_FINE_COLUMNS
+from roadwatch.schema import REPORT_FIELDS
 from roadwatch.session import work_dir
 from roadwatch.streaming.revisions import keep_alerts, read_landing_files
 from roadwatch.streaming.tables import VersionedTable, upsert
@@ -27,10 +25,7 @@ def traffic(seed: int) -> list[tuple]:
 
 
 def expected(spark, rows: list[tuple]) -> Counter:
-    df = reports(spark, rows)
-    parts = (("speedfines", alerts.speed_fines(df), SPEED_FINE_COLUMNS), ("avgspeedfines", alerts.avg_speed_fines(df), AVG_SPEED_FINE_COLUMNS),
-             ("accidents", alerts.accidents(df), ACCIDENT_COLUMNS))
-    return Counter((name, r[0]) for name, found, columns in parts for r in found.select(F.concat_ws(",", *columns)).collect())
+    return Counter(map(tuple, alerts.alert_lines(reports(spark, rows)).collect()))
 
 
 def land(spark, folder: str, rows: list[tuple], extra: tuple[str, ...] = ()) -> None:

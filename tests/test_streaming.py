@@ -10,21 +10,32 @@ from roadwatch.schema import REPORT_SCHEMA, STREAM_SCHEMA
 from roadwatch.session import work_dir
 from roadwatch.sources.replay import land_replay, read_replay
 from roadwatch.streaming import alerts as ops
-from roadwatch.streaming import state
+from roadwatch.streaming import totals
 from roadwatch.streaming.runner import run_available
 from tests.builders import reports, stop, zone_trip
 
 MARKER = {"time_s": 10_000_000}
 
 
-def _stream(spark, rows, op, marker=True):
+def _landed(spark, rows, marker=True):
     df = prefix_scan(reports(spark, rows), "recv_ts", "time_s", "clock").select(*STREAM_SCHEMA.fieldNames())
     base = work_dir(spark, "stream-test")
     land_replay(df, f"{base}/in", "recv_ts", marker=MARKER if marker else None)
-    run_available(op(read_replay(spark, f"{base}/in", STREAM_SCHEMA)), f"{base}/out", f"{base}/cp")
+    return base, read_replay(spark, f"{base}/in", STREAM_SCHEMA)
+
+
+def _stream(spark, rows, op, marker=True):
+    base, stream = _landed(spark, rows, marker)
+    run_available(op(stream), f"{base}/out", f"{base}/cp")
     return spark.read.parquet(f"{base}/out")
 
 
+def _avg_speed_fines(spark, rows):
+    base, stream = _landed(spark, rows)
+    totals.run_avg_speed_fines(stream, f"{base}/totals", f"{base}/fines", f"{base}/cp")
+    return totals.read_fines(spark, f"{base}/fines")
+
+
 def _rows(df, *cols):
     return Counter(tuple(r[c] for c in cols) for r in df.collect())
 
@@ -62,7 +73,7 @@ def test_stream_equals_batch_on_time_ordered_reports(spark):
     df = reports(spark, rows)
     cols = ("time1", "time2", "vid", "xway", "dir", "avg_spd")
     assert _rows(_stream(spark, rows, ops.stream_trip_speed_fines), *cols) == _rows(batch_ops.trip_speed_fines(df), *cols)
-    assert _rows(_stream(spark, rows, state.stream_avg_speed_fines), *cols) == _rows(batch_ops.avg_speed_fines(df), *cols)
+    assert _rows(_avg_speed_fines(spark, rows), *cols) == _rows(batch_ops.avg_speed_fines(df), *cols)
     acc = ("time1", "time2", "vid", "seg", "pos")
     assert _rows(_stream(spark, rows, ops.stream_accidents), *acc) == _rows(batch_ops.accidents(df), *acc)
 
@@ -70,7 +81,8 @@ def test_stream_equals_batch_on_time_ordered_reports(spark):
 def test_zone_totals_fold_in_arrival_order(spark):
     # The report of time 30 arrives after the report of time 60.
     rows = [(0, 1, 60, 0, 1, 0, 52, 100, 1), (60, 1, 80, 0, 1, 0, 54, 300, 61), (30, 1, 70, 0, 1, 0, 53, 200, 161)]
-    got = _stream(spark, rows, state.stream_zone_running_stats)
+    base, stream = _landed(spark, rows)
+    got = totals.run_zone_running_stats(stream, f"{base}/totals", f"{base}/cp")
     assert sorted((r.n, r.time_s, r.time1, r.time2, r.spd_sum, r.segs) for r in got.collect()) == [
         (1, 0, 0, 0, 60, "52"), (2, 60, 0, 60, 140, "52,54"), (3, 30, 0, 60, 210, "52,53,54")]
 
@@ -121,7 +133,7 @@ def test_report_hours_late_enters_the_totals(spark):
     trip = zone_trip(range(0, 121, 30), [70] * 5)
     rows = ([r + (r[0] + 1,) for r in trip if r[6] != 54] + [(18000, 8, 50, 1, 1, 0, 10, 52800, 18001)]
             + [r + (18002,) for r in trip if r[6] == 54] + [(18010, 1, 70, 0, 1, 0, 56, 56 * 5280, 18011)])
-    got = _stream(spark, rows, state.stream_avg_speed_fines)
+    got = _avg_speed_fines(spark, rows)
     assert _rows(got, "time1", "time2", "avg_spd") == Counter({(0, 18010, 70): 1})
 
 
@@ -139,3 +151,29 @@ def test_dedup_keeps_reports_that_arrive_out_of_order(spark):
     stream = spark.readStream.schema(REPORT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in")
     run_available(ops.stream_dedup_reports(stream), f"{folder}/out", f"{folder}/cp")
     assert _rows(spark.read.parquet(f"{folder}/out"), "time_s") == Counter({(10,): 1, (4000,): 1})
+
+
+def test_fines_and_totals_go_on_after_a_stop(spark):
+    trip = zone_trip(range(0, 121, 30), [70] * 5) + zone_trip(range(3, 124, 30), [80] * 5, vid=2)
+    base = work_dir(spark, "stop-test")
+    df = prefix_scan(reports(spark, trip), "recv_ts", "time_s", "clock").select(*STREAM_SCHEMA.fieldNames())
+    last = spark.createDataFrame([{**dict.fromkeys(STREAM_SCHEMA.fieldNames()), **MARKER}], STREAM_SCHEMA)
+    # The job stops in the middle of both trips, and once more before their sessions have closed.
+    for part in (df.where("time_s < 70"), df.where("time_s >= 70"), last):
+        part.coalesce(1).write.mode("append").parquet(f"{base}/in")
+        stream = spark.readStream.schema(STREAM_SCHEMA).parquet(f"{base}/in")
+        job = totals.run_avg_speed_fines(stream, f"{base}/totals", f"{base}/fines", f"{base}/cp")
+    assert _rows(totals.read_fines(spark, f"{base}/fines"), "vid", "time1", "time2", "avg_spd") == Counter({(1, 0, 120, 70): 1, (2, 3, 123, 80): 1})
+    assert _rows(job.totals.saved(), "vid", "n", "spd_sum", "segs") == Counter({(1, 5, 350, "52,53,54,55,56"): 1, (2, 5, 400, "52,53,54,55,56"): 1})
+    assert totals.saved_total_differences(job.totals.saved(), df).count() == 0
+    assert totals.saved_total_differences(job.totals.saved(), df.where("time_s > 0")).count() == 1
+
+
+def test_a_batch_delivered_again_counts_once(spark):
+    base = work_dir(spark, "again-test")
+    df = prefix_scan(reports(spark, zone_trip(range(0, 121, 30), [70] * 5)), "recv_ts", "time_s", "clock")
+    kept = totals.ZoneTotals(spark, f"{base}/totals")
+    for batch_id, part in ((0, df.where("time_s < 50")), (1, df.where("time_s >= 50")), (1, df.where("time_s >= 50"))):
+        updates = kept.add(part, batch_id, f"{base}/updates/{batch_id}")
+    assert _rows(updates, "time_s", "n", "spd_sum") == Counter({(60, 3, 210): 1, (90, 4, 280): 1, (120, 5, 350): 1})
+    assert kept.saved().first().n == 5
