@@ -111,7 +111,11 @@ def windows(tokens: np.ndarray, bounds: np.ndarray) -> Iterator[Window]:
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    """The logistic function, in place."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 class Trainer:
@@ -142,10 +146,14 @@ class Trainer:
         keep = (~window.starts).astype(np.float32)[:, :, None]
         before, gates, mixed, new = (np.empty((steps, lanes, n * STATE), np.float32) for n in (1, 2, 1, 1))
         for t in range(steps):
-            before[t] = state = state * keep[t]
-            gates[t] = gate = _squash(inputs[t, :, :2 * STATE] + state @ net.gates)
-            mixed[t] = reset = gate[:, :STATE] * state
-            new[t] = candidate = np.tanh(inputs[t, :, 2 * STATE:] + reset @ net.candidate)
+            state = np.multiply(state, keep[t], out=before[t])
+            gate = np.matmul(state, net.gates, out=gates[t])
+            gate += inputs[t, :, :2 * STATE]
+            _squash(gate)
+            reset = np.multiply(gate[:, :STATE], state, out=mixed[t])
+            candidate = np.matmul(reset, net.candidate, out=new[t])
+            candidate += inputs[t, :, 2 * STATE:]
+            np.tanh(candidate, out=candidate)
             state = state + gate[:, STATE:] * (candidate - state)
         self.state[:lanes] = state
 
