@@ -18,7 +18,10 @@ from roadwatch.sources.tables import read_documents
 
 WEIGHTS = (5, 2, 1)
 MAX_PASSES = 3
+# Blocks are this long, or shorter where the mix would have fewer than LEAST_BLOCKS.
 MAX_BLOCK_WORDS = 2048
+LEAST_BLOCKS = 1 << 16
+# A source with a smaller target than this many blocks gets its blocks directly.
 BLOCKS_PER_SOURCE = 200
 CHUNK_ROWS = 20_000
 GOLDEN = 0.6180339887498949
@@ -87,22 +90,29 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passe
                                  / F.sum("target").over(Window.partitionBy()))
                      .withColumn("lower", F.coalesce(F.lag("upper").over(Window.orderBy("source_no")), F.lit(0.0))),
                      "source-targets")
-    total, least = targets.agg(F.sum("source_size"), F.min(F.when(F.col("target") > 0, F.col("target")))).first()
+    total = int(targets.agg(F.sum("source_size")).first()[0] or 0)
     n_docs = sized.count()
-    block_words = int(min(MAX_BLOCK_WORDS, max(1, (least or 0) // BLOCKS_PER_SOURCE)))
-    n_blocks = -(-int(total or 0) // block_words)
+    block_words = min(MAX_BLOCK_WORDS, max(1, total // LEAST_BLOCKS))
+    n_blocks = -(-total // block_words)
+    is_small = F.col("target") < block_words * BLOCKS_PER_SOURCE
 
     # Source intervals lie end to end, so the points are matched in one pass over the sources' bounds.
     point = F.pmod(F.col("id") * F.lit(GOLDEN) + F.lit(seed * GOLDEN), F.lit(1.0))
     blocks = spark.range(n_blocks).select(F.col("id").alias("doc_id"), point.alias("point"))
     cells = 1024
-    cover = (targets.where("upper > lower")
+    cover = (targets.where("upper > lower").where(~is_small)
              .withColumn("cell", F.explode(F.sequence(F.floor(F.col("lower") * cells),
                                                       F.least(F.ceil(F.col("upper") * cells), F.lit(cells)))))
              .select("source_no", "lower", "upper", "cell"))
     placed = (blocks.withColumn("cell", F.floor(F.col("point") * cells)).join(cover, "cell")
               .where("point >= lower AND point < upper").select("doc_id", "source_no", F.lit(1).alias("one")))
-    ranked = running_sum(placed, "source_no", "one", F.col("doc_id") / F.lit(float(max(n_blocks, 1))), n_blocks)
+    ranked = (running_sum(placed, "source_no", "one", F.col("doc_id") / F.lit(float(max(n_blocks, 1))), n_blocks)
+              .select(F.col("doc_id").alias("block"), "source_no", F.col("before").alias("rank")))
+    # Too few points fall to a small source; its few blocks are spread by the same rule, and end at its target.
+    rank = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("target") - 1) / block_words)))
+    spread = F.floor(F.pmod((F.col("rank") + F.col("source_no")) * F.lit(GOLDEN), F.lit(1.0)) * n_blocks)
+    ranked = ranked.unionByName(targets.where(is_small & (F.col("target") >= 1)).select("source_no", rank.alias("rank"))
+                                .select(spread.alias("block"), "source_no", "rank"))
 
     numbered = (sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
                 .select("doc_id", "size", "source_no", "source_size", "target"))
@@ -117,10 +127,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passe
               .withColumn("begin", F.col("before") + F.col("pass") * F.col("source_size"))
               .withColumn("rank", F.explode(F.sequence(F.floor(begin / block_words), F.floor((end - 1) / block_words))))
               .withColumn("from", F.greatest(begin, F.col("rank") * block_words))
-              .withColumn("words", F.least(end, (F.col("rank") + 1) * block_words) - F.col("from"))
+              .withColumn("until", F.least(end, (F.col("rank") + 1) * block_words, F.when(is_small, F.round("target").cast("long"))))
+              .where("until > from").withColumn("words", F.col("until") - F.col("from"))
               .select("row_no", "doc_id", "source_no", "rank", (F.col("from") - begin).alias("start"), "words"))
-    slices = (ranked.select(F.col("doc_id").alias("block"), "source_no", F.col("before").alias("rank"))
-              .join(pieces, ["source_no", "rank"])
+    slices = (ranked.join(pieces, ["source_no", "rank"])
               .select("block", "row_no", "doc_id", "start", "words"))
     taken = slices.groupBy("row_no").agg(F.sum("words").alias("taken"))
     documents = (laid.join(taken, "row_no", "left")

@@ -24,3 +24,11 @@ def test_benchmark_items_go_with_or_without_an_id(spark, tmp_path):
     docs = frame(spark, [(*row, None, None, None) for row in [(1, item), (None, f"so {item}"), (1, other), (None, other), (2, None)]])
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, other), (None, other), (2, None)])
+
+
+def test_texts_with_one_id_are_mixed_each_on_its_own(spark):
+    docs = frame(spark, [(1, " ".join(prose(seed, 60)), None, "a", None) for seed in range(3)] + [(None, "", None, "a", None)])
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns
+    # One source alone is taken once, cut at most in one document.
+    assert sorted(Counter(r.text for r in mixed.collect()).values()) in ([1, 1, 1], [1, 1, 2])

@@ -132,6 +132,14 @@ def test_source_mix(spark):
     assert repeat_to_mix(frame(spark)).columns == frame(spark).columns
 
 
+def test_a_tiny_source_does_not_cut_the_mix_into_words(spark):
+    texts = [(i, " ".join(prose(i, 9_000)), None, "big", None) for i in range(20)] + [(99, "only five words in here", None, "tiny", None)]
+    slices, mixed = mix_sources(frame(spark, texts))
+    taken = {r.doc_id: r.taken for r in mixed.collect()}
+    assert taken[99] == 15 and 0.97 * 180_000 < sum(taken.values()) < 1.03 * 180_000
+    assert slices.agg({"words": "max"}).first()[0] == 2
+
+
 def test_token_counts(spark):
     text = read_tokenizer("byte_bpe_50k.json")
     library, counter = Tokenizer.from_str(text), MergeCounter(text)
