@@ -55,8 +55,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
-    return repeat_to_mix(docs)
+    """Each document as often as the mix of sources takes it; those that share an id are taken each on its own."""
+    rows = with_row_keys(docs).select(F.col("row_key").alias("doc_id"), "source", "text", F.struct(docs.columns).alias("document"))
+    return repeat_to_mix(rows).select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
