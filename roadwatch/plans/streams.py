@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.operators.scans import prefix_scan
 from roadwatch.plans import alerts as alert_plans
 from roadwatch.plans import feed as feed_plans
 from roadwatch.plans import quality as quality_plans
@@ -19,7 +18,7 @@ from roadwatch.operators.alerts import alert_lines, compare_alerts
 from roadwatch.plans.jobs import BATCH_ALERTS_SQL, output_path, read_alert_outputs
 from roadwatch.schema import ACCIDENTS_NAME, AVG_SPEED_FINES_NAME, REPORT_SCHEMA, SPEED_FINES_NAME, STREAM_SCHEMA
 from roadwatch.session import work_dir
-from roadwatch.sources.replay import land_replay, read_replay
+from roadwatch.sources.replay import land_clocked_replay, land_replay, read_replay
 from roadwatch.sources.tables import read_feed_lines, read_reports, read_text_lines
 from roadwatch.streaming import alerts as ops
 from roadwatch.streaming import totals
@@ -34,8 +33,7 @@ MARKER_TIME_S = 2_000_000_000 - ops.EVENT_TIME_SHIFT_S
 def land_reports(spark: SparkSession, tables_dir: str, folder: str) -> None:
     """Land the position reports below ``folder`` in receive order, each with its clock, and a closing marker."""
     reports = read_reports(spark, tables_dir).select(*REPORT_SCHEMA.fieldNames())
-    clocked = prefix_scan(reports, "recv_ts", "time_s", "clock", "max").select(*STREAM_SCHEMA.fieldNames())
-    land_replay(clocked, folder, "recv_ts", marker={"time_s": MARKER_TIME_S})
+    land_clocked_replay(reports, folder, "recv_ts", "time_s", "clock", marker={"time_s": MARKER_TIME_S})
 
 
 def _landed(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, DataFrame]:

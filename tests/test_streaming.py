@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from roadwatch.operators import alerts as batch_ops
 from roadwatch.operators.scans import prefix_scan
 from roadwatch.schema import REPORT_SCHEMA, STREAM_SCHEMA
 from roadwatch.session import work_dir
-from roadwatch.sources.replay import land_replay, read_replay
+from roadwatch.sources.replay import land_clocked_replay, land_replay, read_replay
 from roadwatch.streaming import alerts as ops
 from roadwatch.streaming import totals
 from roadwatch.streaming.runner import run_available
@@ -177,3 +179,25 @@ def test_a_batch_delivered_again_counts_once(spark):
         updates = kept.add(part, batch_id, f"{base}/updates/{batch_id}")
     assert _rows(updates, "time_s", "n", "spd_sum") == Counter({(60, 3, 210): 1, (90, 4, 280): 1, (120, 5, 350): 1})
     assert kept.saved().first().n == 5
+
+
+def test_landed_reports_carry_the_clock_of_all_earlier_ones(spark):
+    # Arrivals tie, run against event time and leave gaps; the last report is the latest to arrive.
+    rows = [((i * 37) % 101, i, 50, 0, 1, 0, 10, 52800, i // 3) for i in range(90)] + [(5, 99, 50, 0, 1, 0, 10, 52800, 10_000)]
+    df = reports(spark, rows)
+    folder = work_dir(spark, "clock-test")
+    land_clocked_replay(df, folder, "recv_ts", "time_s", "clock", MARKER)
+    landed = spark.read.schema(STREAM_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+    expected = prefix_scan(df, "recv_ts", "time_s", "clock").select(*STREAM_SCHEMA.fieldNames())
+    assert Counter(landed.where("vid IS NOT NULL").collect()) == Counter(expected.collect())
+    files = (landed.select("recv_ts", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("at"))
+             .groupBy("file", "at").agg(F.min("recv_ts").alias("first"), F.max("recv_ts").alias("last")).orderBy("at").collect())
+    assert len(files) > 2 and files[-1].first is None
+    assert all(a.last < b.first for a, b in zip(files[:-2], files[1:-1]))
+
+
+def test_an_empty_recording_is_landed_as_its_marker(spark):
+    folder = work_dir(spark, "clock-test")
+    land_clocked_replay(reports(spark, []), folder, "recv_ts", "time_s", "clock", MARKER)
+    landed = spark.read.schema(STREAM_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+    assert [r.time_s for r in landed.collect()] == [MARKER["time_s"]]
