@@ -139,10 +139,8 @@ class AverageSpeedFines:
         self.waiting = VersionedTable(spark, f"{path}/waiting", WAITING, VEHICLE_KEY)
 
     def add(self, reports: DataFrame, batch_id: int) -> None:
-        reports = reports.persist()
         clock = reports.agg(F.coalesce(F.max(F.greatest("time_s", "clock")), F.lit(-1 << 31))).first()[0]
         updates = self.totals.add(reports, batch_id, f"{self.path}/updates/batch_id={batch_id}")
-        reports.unpersist()
         on_time = F.coalesce(F.col("clock") < F.col("time_s").cast("long") + self.gap_s, F.lit(True))
         best = F.struct("time2", "n", "time1", F.expr("spd_sum div n").cast("int").alias("avg_spd"))
         new = updates.where(on_time & qualifies(self.zone, self.limit)).select(*K, "time_s", best.alias("best"))
