@@ -13,7 +13,7 @@ from roadwatch.llm.decontamination import benchmark_matches
 from roadwatch.llm.near_dedup import near_duplicates
 from roadwatch.llm.quality_classifier import MIN_SCORE, learn_quality, score_quality
 from roadwatch.llm.source_mix import repeat_to_mix
-from roadwatch.llm.storage import stored
+from roadwatch.llm.storage import discard, stored
 from roadwatch.llm.token_counts import read_tokenizer
 from roadwatch.llm.token_records import TOKENIZER_FILE, record_digests, write_token_records
 from roadwatch.session import work_dir
@@ -21,8 +21,11 @@ from roadwatch.sources.tables import read_table
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """The documents with a ``row_key`` each, since ids can repeat or be null; written, so that the keys stay the same."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    """The documents with a ``row_key`` each, since ids can repeat or be null; written, so that the keys stay the same.
+
+    These are copies of all texts, so they are packed more tightly than other tables.
+    """
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents", compression="zstd")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -75,8 +78,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each stage's rows are written before the next one reads them."""
-    docs = read_table(spark, tables_dir, "documents")
+    """Apply all stages to the documents; each stage's rows are written before the next one reads them, and then deleted."""
+    docs, written = read_table(spark, tables_dir, "documents"), []
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        discard(*written)
+        written = [docs]
     return docs

@@ -11,14 +11,14 @@ from roadwatch.session import work_dir
 _PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write a step's rows below ``spark.checkpoint.dir`` and read them back.
 
     Later steps then start from files that every executor can read, whichever
-    executors are lost meanwhile.
+    executors are lost meanwhile.  ``options`` are those of the Parquet writer.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _PATHS[table] = path
     return table

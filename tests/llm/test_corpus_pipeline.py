@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
+from roadwatch.llm.storage import stored
 from tests.llm.rows import frame, prose
 
 
@@ -32,3 +34,26 @@ def test_texts_with_one_id_are_mixed_each_on_its_own(spark):
     assert mixed.columns == docs.columns
     # One source alone is taken once, cut at most in one document.
     assert sorted(Counter(r.text for r in mixed.collect()).values()) in ([1, 1, 1], [1, 1, 2])
+
+
+def _bytes(table):
+    return sum(r.size for r in table.select("_metadata.file_path", "_metadata.file_size").distinct().toDF("path", "size").collect())
+
+
+def test_keyed_copies_are_packed_tightly(spark):
+    docs = frame(spark, [(seed, " ".join(prose(seed, 500)), None, "a", None) for seed in range(50)]).coalesce(1)
+    assert _bytes(corpus_pipeline.with_row_keys(docs)) < 0.9 * _bytes(stored(docs, "plain"))
+
+
+def test_a_run_keeps_only_the_last_stage(spark, tmp_path, monkeypatch):
+    frame(spark, [(i, "some words", None, "a", None) for i in range(4)]).write.parquet(f"{tmp_path}/documents.parquet")
+    read = []
+
+    def keep_later(spark, docs, tables_dir):
+        read.extend(docs.inputFiles())
+        return docs.where("doc_id > 0")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_later), ("second", keep_later)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 3
+    there = [Path(file.removeprefix("file:")).exists() for file in read]
+    assert there[0] and not there[-1]
