@@ -196,11 +196,13 @@ def score_language(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     joined = (scored.select("row_key", F.explode("others").alias("token")).join(counts.where(~is_listed), "token")
               .groupBy("row_key").agg(F.count(F.lit(1)).alias("n_joined"), F.sum(F.log10(F.col("n") + 1)).alias("joined_score")))
     more = F.coalesce("joined_score", F.lit(0.0))
+    # A network that learned nothing is certain but for rounding.
+    network_score = F.col("network_score") if n_all else F.lit(0.0)
     return (scored.drop("others").join(joined, "row_key", "left")
             .select("doc_id", "n_tokens", (F.col("n_listed") + F.coalesce("n_joined", F.lit(0))).alias("n_known"),
                     F.lit(n_all).cast("long").alias("train_tokens"),
                     (F.col("listed_score") + more - F.col("n_tokens") * F.log10(F.lit(float(all_mass)))).alias("base_score"),
-                    (F.col("network_score") + F.col("rare_score") + more
+                    (network_score + F.col("rare_score") + more
                      - F.col("n_rare") * F.log10(F.lit(float(rare_mass)))).alias("score")))
 
 
