@@ -127,15 +127,16 @@ class Trainer:
     def __init__(self, network: Network, squares: Network | None = None):
         self.network = network
         self.squares = squares
+        self.pairs = list(zip(network.arrays(), squares.arrays())) if squares else []
         self.state = np.zeros((LANES, STATE), np.float32)
 
     def _step(self, which: int, at, gradient: np.ndarray, rate: float) -> None:
         """Adagrad: steps shrink where gradients were large before."""
-        weights, squares = self.network.arrays()[which], self.squares.arrays()[which]
+        weights, squares = self.pairs[which]
         total = squares[at] + gradient * gradient
         squares[at] = total
         moved = weights[at] - rate * gradient / np.sqrt(total)
-        weights[at] = moved if which in BIASES else np.clip(moved, -LARGEST, LARGEST)
+        weights[at] = moved if which in BIASES else np.maximum(np.minimum(moved, LARGEST), -LARGEST)
 
     def read(self, window: Window, rate: float = 0.0) -> np.ndarray:
         """Natural logarithm of every token's probability, by (step, lane); learns if ``rate`` is above zero."""
@@ -183,22 +184,35 @@ class Trainer:
             errors = shares @ net.classes.T
             self._step(3, ..., states.T @ shares, rate)
             self._step(4, ..., np.ones(len(shares), np.float32) @ shares, rate)
-        order = np.argsort(kinds, kind="stable")
+        # Small numbers are sorted by counting.
+        order = np.argsort(kinds.astype(np.int16), kind="stable")
         edges = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
-        for kind in np.flatnonzero(np.diff(edges)).tolist():
-            rows = order[edges[kind]:edges[kind + 1]]
-            own, words, places = states[rows], tokens[rows] % CLASS_WORDS, np.arange(len(rows))
-            shares = own @ net.words[kind] + net.word_bias[kind]
-            chosen = shares[places, words]
+        used = np.flatnonzero(np.diff(edges))
+        own, words = states[order], tokens[order] % CLASS_WORDS
+        inside, back = np.zeros(len(order)), np.zeros_like(states)
+        steps = np.empty((len(used), STATE, CLASS_WORDS), np.float32)
+        bias_steps = np.empty((len(used), CLASS_WORDS), np.float32)
+        ones = np.ones(max(len(order), CLASS_WORDS), np.float32)
+        for i, kind in enumerate(used.tolist()):
+            rows = slice(edges[kind], edges[kind + 1])
+            shares = own[rows] @ net.words[kind]
+            shares += net.word_bias[kind]
+            places = np.arange(len(shares))
+            chosen = shares[places, words[rows]]
             np.exp(shares, out=shares)
-            sums = shares @ np.ones(CLASS_WORDS, np.float32)
-            found[rows] += chosen - np.log(sums)
+            sums = shares @ ones[:CLASS_WORDS]
+            inside[rows] = chosen - np.log(sums)
             if rate:
                 shares /= sums[:, None]
-                shares[places, words] -= 1
-                errors[rows] += shares @ net.words[kind].T
-                self._step(5, kind, own.T @ shares, rate)
-                self._step(6, kind, np.ones(len(shares), np.float32) @ shares, rate)
+                shares[places, words[rows]] -= 1
+                np.matmul(shares, net.words[kind].T, out=back[rows])
+                np.matmul(own[rows].T, shares, out=steps[i])
+                np.matmul(ones[rows], shares, out=bias_steps[i])
+        found[order] += inside
+        if rate:
+            errors[order] += back
+            self._step(5, used, steps, rate)
+            self._step(6, used, bias_steps, rate)
         return found, errors
 
     def _propagate(self, window: Window, errors: np.ndarray, keep: np.ndarray, before: np.ndarray, gates: np.ndarray,
@@ -206,17 +220,18 @@ class Trainer:
         """Send the errors of one window back through its steps."""
         net = self.network
         inputs = np.empty((*before.shape[:2], 3 * STATE), np.float32)
+        resets, updates = (np.ascontiguousarray(gates[:, :, part]) for part in (slice(STATE), slice(STATE, None)))
+        unreset, held, slope, change = 1 - resets, 1 - updates, 1 - new * new, new - before
         back = np.zeros_like(before[0])
         for t in reversed(range(len(before))):
-            reset, update = gates[t, :, :STATE], gates[t, :, STATE:]
-            candidate = back * update * (1 - new[t] * new[t])
+            candidate = back * updates[t] * slope[t]
             through = candidate @ net.candidate.T
-            inputs[t, :, :STATE] = through * before[t] * reset * (1 - reset)
-            inputs[t, :, STATE:2 * STATE] = back * (new[t] - before[t]) * update * (1 - update)
+            inputs[t, :, :STATE] = through * before[t] * resets[t] * unreset[t]
+            inputs[t, :, STATE:2 * STATE] = back * change[t] * updates[t] * held[t]
             inputs[t, :, 2 * STATE:] = candidate
-            back = (back * (1 - update) + through * reset + inputs[t, :, :2 * STATE] @ net.gates.T + errors[t]) * keep[t]
+            back = (back * held[t] + through * resets[t] + inputs[t, :, :2 * STATE] @ net.gates.T + errors[t]) * keep[t]
         flat = inputs.reshape(-1, 3 * STATE)
-        order = np.argsort(window.tokens.ravel(), kind="stable")
+        order = np.argsort(window.tokens.ravel().astype(np.int16), kind="stable")
         tokens = window.tokens.ravel()[order]
         firsts = np.flatnonzero(np.diff(tokens, prepend=-1))
         self._step(0, tokens[firsts], np.add.reduceat(flat[order], firsts, axis=0), rate)

@@ -57,6 +57,21 @@ def test_order_of_words_is_learned():
     assert counted < math.log(1 / 20) and learned > math.log(1 / 8)
 
 
+def test_a_window_updates_each_array_once(monkeypatch):
+    """However many classes its words belong to."""
+    updated, step = [], Trainer._step
+
+    def counted(self, which, *rest):
+        updated.append(which)
+        step(self, which, *rest)
+
+    monkeypatch.setattr(Trainer, "_step", counted)
+    first = first_network(np.ones(RARE), 1.0)
+    learn(Trainer(first.copy(), first.like(1e-6)), np.arange(RARE + 1, dtype=np.int32), np.arange(0, RARE + 2, 3))
+    windows = updated.count(0)
+    assert windows and sorted(updated) == sorted(list(range(7)) * windows)
+
+
 def test_probabilities_sum_to_one_after_any_text():
     rng = np.random.default_rng(1)
     tokens, bounds = rng.integers(0, 5, 4000).astype(np.int32), np.arange(0, 4001, 40)
