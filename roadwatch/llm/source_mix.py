@@ -130,7 +130,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passe
               .withColumn("until", F.least(end, (F.col("rank") + 1) * block_words, F.when(is_small, F.round("target").cast("long"))))
               .where("until > from").withColumn("words", F.col("until") - F.col("from"))
               .select("row_no", "doc_id", "source_no", "rank", (F.col("from") - begin).alias("start"), "words"))
-    slices = (ranked.join(pieces, ["source_no", "rank"])
+    # There are many pieces to a document, which size estimates miss: without the hint, a small table's pieces are all broadcast.
+    slices = (ranked.join(pieces.hint("merge"), ["source_no", "rank"])
               .select("block", "row_no", "doc_id", "start", "words"))
     taken = slices.groupBy("row_no").agg(F.sum("words").alias("taken"))
     documents = (laid.join(taken, "row_no", "left")

@@ -140,6 +140,13 @@ def test_a_tiny_source_does_not_cut_the_mix_into_words(spark):
     assert slices.agg({"words": "max"}).first()[0] == 2
 
 
+def test_pieces_of_documents_are_not_broadcast(spark, capsys):
+    slices, _ = mix_sources(frame(spark))
+    slices.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [source_no" in line and ", rank" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
 def test_token_counts(spark):
     text = read_tokenizer("byte_bpe_50k.json")
     library, counter = Tokenizer.from_str(text), MergeCounter(text)
