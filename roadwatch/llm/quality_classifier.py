@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,11 +121,12 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # Texts stay in Arrow's memory: as Python strings, a batch takes several times its size.
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            batch = pa.RecordBatch.from_arrays([pa.Array.from_pandas(texts, type=pa.string())], ["text"])
-            yield pd.Series(np.concatenate([np.zeros(0), *(shared.value.scores(b["text"]) for b in text_blocks(batch))]))
+            blocks = text_blocks(pa.RecordBatch.from_arrays([texts], ["text"]))
+            yield pa.array(np.concatenate([np.zeros(0), *(shared.value.scores(b["text"]) for b in blocks)]))
 
     return docs.withColumn("score", score("text"))
 

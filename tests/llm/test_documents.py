@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -199,6 +200,20 @@ def test_quality_learns_from_known_labels_only(spark):
     assert (learn_quality(docs, labels.where("false")).scores(pa.array(["any text", ""])) == 0.5).all()
 
 
+class CountingModel:
+    """In place of a quality model: a text's score is the number of memory blocks that Python objects take."""
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        return np.full(len(texts), sys.getallocatedblocks(), float)
+
+
+def test_quality_makes_no_python_string_of_a_text(spark):
+    size = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    docs = spark.range(0, size + 1, 1, 1).selectExpr("id AS doc_id", "concat('some text ', id) AS text")
+    first, *_, last = (r.score for r in score_quality(docs, CountingModel()).orderBy("doc_id").collect())
+    assert abs(first - last) < size / 2
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
